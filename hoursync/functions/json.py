@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, VariantType
 
 VARIANT_ARRAY = "array<variant>"
 VARIANT_MAP = "map<string,variant>"
@@ -24,28 +23,33 @@ VARIANT_MAP = "map<string,variant>"
 _FALSY_JSON = r'^(null|false|""|-?0+(\.0+)?([eE][+-]?[0-9]+)?)\z'
 
 
-def parse_strict(text: Column) -> Column:
-    """Parse JSON text into a VARIANT, or NULL when the text is not one valid JSON value.
+def wrap_and_parse(text: Column) -> Column:
+    """Parse ``[text]``: the first half of a strict parse (see :func:`unwrap`)."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+
+
+def unwrap(wrapped: Column) -> Column:
+    """The payload of a :func:`wrap_and_parse` result, or NULL unless it held exactly one value.
 
     Spark's parser rejects malformed text and objects that repeat a member
     name, but stops reading after the first complete value, so
     ``{"a":1} {"b":2}`` would parse.  Wrapping the text in brackets turns
     trailing content into a syntax error or a second array element, and both
-    are rejected here.  The parse runs once per row.
+    are rejected here.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     first = F.try_variant_get(wrapped, "$[0]", "variant")
     second = F.try_variant_get(wrapped, "$[1]", "variant")
     return F.when(second.isNull(), first)
 
 
-def as_payload(col: Column, data_type: DataType) -> Column:
-    """Return ``col`` as a VARIANT payload, parsing it when it is JSON text."""
-    if isinstance(data_type, VariantType):
-        return col
-    if isinstance(data_type, StringType):
-        return parse_strict(col)
-    raise TypeError(f"payload column must be string or variant, not {data_type.simpleString()}")
+def parse_strict(text: Column) -> Column:
+    """Parse JSON text into a VARIANT, or NULL when it is not exactly one valid JSON value.
+
+    Inside a conditional expression Spark may evaluate the parse twice; plans
+    that parse large payloads use :func:`hoursync.sources.feeds.parsed`,
+    which materialises the parse in its own projection first.
+    """
+    return unwrap(wrap_and_parse(text))
 
 
 def starts_object(text: Column) -> Column:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from hoursync.functions.clock import cut_clock
 from hoursync.functions.json import empty_array, json_array, json_object, member, scalar_text, truthy
-from hoursync.sources.feeds import payload
+from hoursync.sources.feeds import PAYLOAD, parsed
 
 # Weekday names for flag positions 0 to 6, Monday first, as the menu platform orders them.
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
@@ -73,7 +73,8 @@ def is_complete(block: Column) -> Column:
 
 def explode_menus(df: DataFrame, keep=("b_name", "vb_name")) -> DataFrame:
     """One row per menu of each capture, as column ``menu``."""
-    return df.select(*keep, F.explode(menus_of(payload(df))).alias("menu"))
+    p = parsed(df, *keep)
+    return p.select(*keep, F.explode(menus_of(F.col(PAYLOAD))).alias("menu"))
 
 
 def menu_section_counts(df: DataFrame) -> DataFrame:
@@ -109,19 +110,19 @@ def complete_blocks(df: DataFrame, keep=("b_name", "vb_name")) -> DataFrame:
         *keep,
         scalar_text(b, "startTime").alias("start_time"),
         scalar_text(b, "endTime").alias("end_time"),
-        flags_of(b).alias("flags"),
+        b.alias("block"),
     )
 
 
 def complete_block_summary(df: DataFrame) -> DataFrame:
     """Complete blocks with their uncut clocks and flag count (any length, 0 included)."""
-    return complete_blocks(df).select("b_name", "vb_name", "start_time", "end_time", F.size("flags").cast("int").alias("n_flags"))
+    return complete_blocks(df).select("b_name", "vb_name", "start_time", "end_time", F.size(flags_of(F.col("block"))).cast("int").alias("n_flags"))
 
 
 def day_flags(df: DataFrame, keep=("b_name", "vb_name")) -> DataFrame:
     """Every flag of every complete block with its 0-based position and truthiness."""
     blocks = complete_blocks(df, keep)
-    flags = blocks.select(*keep, "start_time", "end_time", F.posexplode("flags").alias("position", "flag"))
+    flags = blocks.select(*keep, "start_time", "end_time", F.posexplode(flags_of(F.col("block"))).alias("position", "flag"))
     return flags.select(*keep, "start_time", "end_time", F.col("position").cast("int").alias("position"), truthy(F.col("flag")).alias("active"))
 
 
@@ -198,17 +199,20 @@ def windows_array(v: Column) -> Column:
 
 def regular_hours(df: DataFrame) -> DataFrame:
     """Each capture with the array of its opening windows; one row per capture."""
-    return df.select("b_name", "vb_name", "fetched_at", windows_array(payload(df)).alias("windows"))
+    p = parsed(df, "b_name", "vb_name", "fetched_at")
+    return p.select("b_name", "vb_name", "fetched_at", windows_array(F.col(PAYLOAD)).alias("windows"))
 
 
 def window_counts(df: DataFrame) -> DataFrame:
     """Each capture with the number of windows its payload yields (0 when none)."""
-    return df.select("b_name", "vb_name", "fetched_at", F.size(windows_array(payload(df))).cast("int").alias("n_windows"))
+    p = parsed(df, "b_name", "vb_name", "fetched_at")
+    return p.select("b_name", "vb_name", "fetched_at", F.size(windows_array(F.col(PAYLOAD))).cast("int").alias("n_windows"))
 
 
 def unnest_windows(df: DataFrame) -> DataFrame:
     """One row per element of each capture's windows array."""
-    return df.select("b_name", "vb_name", F.inline(windows_array(payload(df))))
+    p = parsed(df, "b_name", "vb_name")
+    return p.select("b_name", "vb_name", F.inline(windows_array(F.col(PAYLOAD))))
 
 
 def reaches_hours(v: Column) -> Column:
@@ -221,4 +225,5 @@ def reaches_hours(v: Column) -> Column:
 
 def skip_missing_branches(df: DataFrame) -> DataFrame:
     """Captures whose payload reaches at least one hour block; others dropped quietly."""
-    return df.where(reaches_hours(payload(df))).select("b_name", "vb_name", "fetched_at", "loaded_at")
+    p = parsed(df, "b_name", "vb_name", "fetched_at", "loaded_at")
+    return p.where(reaches_hours(F.col(PAYLOAD))).select("b_name", "vb_name", "fetched_at", "loaded_at")

@@ -11,25 +11,26 @@ opt-in :func:`rule_windows_all_days` expands every listed day instead.  An
 incomplete rule is kept with NULL fields, and a stray scalar among the rules
 gives a window whose day and clocks are NULL.
 
-The rule list is passed straight to ``explode`` rather than projected first,
-so the payload is parsed exactly once and no extra filter re-evaluates it.
+The payload is parsed once in a projection of its own, and the rule list is
+passed straight to ``explode`` rather than projected first, so Spark infers
+no extra filter that would extract it twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoursync.functions.clock import cut_clock
 from hoursync.functions.json import json_array, scalar_text
-from hoursync.sources.feeds import payload
+from hoursync.sources.feeds import PAYLOAD, parsed
 
 DEFAULT_CATALOG = "STANDARD_DELIVERY"
 
 
-def rule_list(df: DataFrame, catalog: str = DEFAULT_CATALOG):
-    """The schedule-rule array of each capture as ``array<variant>``; NULL unless an array."""
-    return json_array(payload(df), "availability_by_catalog", catalog, "schedule_rules")
+def rule_list(payload: Column, catalog: str = DEFAULT_CATALOG) -> Column:
+    """The schedule-rule array of a payload as ``array<variant>``; NULL unless an array."""
+    return json_array(payload, "availability_by_catalog", catalog, "schedule_rules")
 
 
 def unnest_rules(df: DataFrame, catalog: str = DEFAULT_CATALOG, keep=("b_name", "vb_name", "fetched_at")) -> DataFrame:
@@ -38,7 +39,8 @@ def unnest_rules(df: DataFrame, catalog: str = DEFAULT_CATALOG, keep=("b_name",
     A JSON null element stays a JSON null.  A missing, empty or non-array rule
     list gives no row, so that capture is absent.
     """
-    return df.select(*keep, F.explode(rule_list(df, catalog)).alias("rule"))
+    p = parsed(df, *keep)
+    return p.select(*keep, F.explode(rule_list(F.col(PAYLOAD), catalog)).alias("rule"))
 
 
 def rule_clock_texts(df: DataFrame, catalog: str = DEFAULT_CATALOG) -> DataFrame:
@@ -101,10 +103,9 @@ def rule_counts(df: DataFrame, catalog: str = DEFAULT_CATALOG) -> DataFrame:
     NULL when the payload is unreadable, a member on the path is missing or
     null, or the value is not an array.
     """
-    return df.select("b_name", "vb_name", "fetched_at", F.size(rule_list(df, catalog)).alias("n_rules")).select(
-        "b_name", "vb_name", "fetched_at",
-        F.when(F.col("n_rules") >= 0, F.col("n_rules")).cast("int").alias("n_rules"),
-    )
+    p = parsed(df, "b_name", "vb_name", "fetched_at")
+    n = F.size(rule_list(F.col(PAYLOAD), catalog))
+    return p.select("b_name", "vb_name", "fetched_at", F.when(n >= 0, n).cast("int").alias("n_rules"))
 
 
 def rule_clock_scalars(df: DataFrame, catalog: str = DEFAULT_CATALOG) -> DataFrame:

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, VariantType
 
-from hoursync.functions.json import as_payload, starts_object
+from hoursync.functions.json import starts_object, unwrap, wrap_and_parse
 
 MENU = "menu"
 RULE = "rule"
@@ -43,14 +44,24 @@ def read_feeds(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFra
     )
 
 
-def payload(df: DataFrame, column: str = "response") -> Column:
-    """The payload column as a VARIANT, parsed when stored as JSON text."""
-    return as_payload(F.col(column), df.schema[column].dataType)
+PAYLOAD = "payload"
 
 
-def with_payload(df: DataFrame, column: str = "response", alias: str = "payload") -> DataFrame:
-    """Add the parsed payload as a column, keeping every other column."""
-    return df.withColumn(alias, payload(df, column))
+def parsed(df: DataFrame, *keep: str, column: str = "response") -> DataFrame:
+    """``keep`` columns plus the payload as a VARIANT column named ``payload``.
+
+    JSON text is parsed exactly once per row, in a projection of its own, so
+    that later generators and filters read the parsed value instead of
+    re-parsing the text.  Text that is not one valid JSON value, or repeats a
+    member name, gives NULL.  A VARIANT column is passed through.
+    """
+    data_type = df.schema[column].dataType
+    if isinstance(data_type, VariantType):
+        return df.select(*keep, F.col(column).alias(PAYLOAD))
+    if not isinstance(data_type, StringType):
+        raise TypeError(f"payload column must be string or variant, not {data_type.simpleString()}")
+    wrapped = df.select(*keep, wrap_and_parse(F.col(column)).alias("_wrapped"))
+    return wrapped.select(*keep, unwrap(F.col("_wrapped")).alias(PAYLOAD))
 
 
 def scan_feed(df: DataFrame) -> DataFrame:
@@ -59,7 +70,8 @@ def scan_feed(df: DataFrame) -> DataFrame:
     Valid JSON without repeated member names becomes a VARIANT; anything else,
     and NULL, becomes NULL.
     """
-    return df.select("b_name", "vb_name", payload(df).alias("response"), "fetched_at", "loaded_at")
+    p = parsed(df, "b_name", "vb_name", "fetched_at", "loaded_at")
+    return p.select("b_name", "vb_name", F.col(PAYLOAD).alias("response"), "fetched_at", "loaded_at")
 
 
 def preview_feed(df: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
@@ -94,17 +106,14 @@ def unreadable_payloads(menu: DataFrame, rule: DataFrame) -> DataFrame:
     """
 
     def side(df: DataFrame, feed: str) -> DataFrame:
-        text = F.col("response")
-        unreadable = text.isNull() | payload(df).isNull() | ~starts_object(text)
+        p = parsed(df, "b_name", "vb_name", "response", "fetched_at")
+        text, doc = F.col("response"), F.col(PAYLOAD)
         reason = (
             F.when(text.isNull(), F.lit("missing"))
-            .when(payload(df).isNull(), F.lit("invalid"))
-            .otherwise(F.lit("not_object"))
-        )
-        # Only the few unreadable rows reach the second parse in ``reason``.
-        return df.where(unreadable).select(
-            F.lit(feed).alias("feed"), "b_name", "vb_name",
-            text.alias("response"), "fetched_at", reason.alias("reason"),
+            .when(doc.isNull(), F.lit("invalid"))
+            .when(~starts_object(text), F.lit("not_object"))
         )
+        flagged = p.select(F.lit(feed).alias("feed"), "b_name", "vb_name", "response", "fetched_at", reason.alias("reason"))
+        return flagged.where(F.col("reason").isNotNull())
 
     return side(menu, MENU).unionByName(side(rule, RULE))

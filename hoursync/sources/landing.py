@@ -20,7 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoursync.functions.json import is_json_null, is_string, member, parse_strict, starts_object
+from hoursync.functions.json import is_json_null, is_string, member, starts_object, unwrap, wrap_and_parse
 
 LOADED_COLUMNS = ("file_name", "line_no", "b_name", "vb_name", "response")
 
@@ -59,34 +59,34 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     """Each non-blank line with its loaded values and a validity flag.
 
     Columns: ``file_name, line_no, line, valid, b_name, vb_name, response``.
-    The line is parsed once here; later filters read the computed columns.
+    Each parse sits in a projection of its own, so a line, and a response
+    shipped as JSON text, are each parsed once.
     """
-    text = clean_text(F.col("line"))
-    parsed = lines.where(text != F.lit("")).select(
-        "file_name", "line_no", "line",
-        F.when(starts_object(text), parse_strict(text)).alias("doc"),
-    )
+    keep = ("file_name", "line_no", "line")
+    cleaned = lines.select(*keep, clean_text(F.col("line")).alias("text")).where(F.col("text") != F.lit(""))
+    wrapped = cleaned.select(*keep, "text", wrap_and_parse(F.col("text")).alias("_wrapped"))
+    docs = wrapped.select(*keep, F.when(starts_object(F.col("text")), unwrap(F.col("_wrapped"))).alias("doc"))
     doc = F.col("doc")
-    b, vb, resp = member(doc, "b_name"), member(doc, "vb_name"), member(doc, "response")
-    staged = parsed.select(
-        "file_name", "line_no", "line", doc.isNotNull().alias("is_object"),
-        b.alias("b"), vb.alias("vb"), resp.alias("resp"),
+    staged = docs.select(
+        *keep, doc.isNotNull().alias("is_object"),
+        member(doc, "b_name").alias("b"), member(doc, "vb_name").alias("vb"), member(doc, "response").alias("resp"),
     )
     r = F.col("resp")
-    inner = parse_strict(F.try_variant_get(r, "$", "string"))
-    judged = staged.select(
-        "file_name", "line_no", "line", "is_object", "b", "vb", "resp",
-        F.when(is_string(r), inner).alias("inner"),
+    inner_text = F.try_variant_get(r, "$", "string")
+    with_inner = staged.select(
+        *keep, "is_object", "b", "vb", "resp", is_string(r).alias("resp_is_text"),
+        F.when(is_string(r), wrap_and_parse(inner_text)).alias("_inner"),
     )
-    resp_ok = F.col("resp").isNull() | ~is_string(F.col("resp")) | F.col("inner").isNotNull()
+    judged = with_inner.select(*keep, "is_object", "b", "vb", "resp", "resp_is_text", unwrap(F.col("_inner")).alias("inner"))
+    resp_ok = F.col("resp").isNull() | ~F.col("resp_is_text") | F.col("inner").isNotNull()
     valid = F.col("is_object") & _name_ok(F.col("b")) & _name_ok(F.col("vb")) & resp_ok
     response = (
         F.when(F.col("resp").isNull() | is_json_null(F.col("resp")), F.lit(None).cast("variant"))
-        .when(is_string(F.col("resp")), F.col("inner"))
+        .when(F.col("resp_is_text"), F.col("inner"))
         .otherwise(F.col("resp"))
     )
     return judged.select(
-        "file_name", "line_no", "line", F.coalesce(valid, F.lit(False)).alias("valid"),
+        *keep, F.coalesce(valid, F.lit(False)).alias("valid"),
         _name_text(F.col("b")).alias("b_name"), _name_text(F.col("vb")).alias("vb_name"),
         response.alias("response"),
     )
