@@ -54,20 +54,24 @@ def join_condition(menu: DataFrame, rule: DataFrame) -> Column:
     )
 
 
-def align_compact(menu_windows: DataFrame, rule_windows: DataFrame) -> DataFrame:
-    """Full outer pairing of the compacted sides, one row per distinct pair.
+def align_counted(menu_counted: DataFrame, rule_counted: DataFrame) -> DataFrame:
+    """Full outer pairing of already counted sides (five prefixed columns plus ``<prefix>_n``).
 
     Columns: the five menu columns, the five rule columns, ``menu_n`` and
     ``rule_n`` (how often each side's window occurs, NULL for a missing side)
     and ``_rows``, the number of result rows this compact row stands for.
     """
-    m = compact(menu_windows, "menu")
-    r = compact(rule_windows, "rule")
+    m, r = menu_counted, rule_counted
     joined = m.join(r, join_condition(m, r), "full_outer")
     rows = F.coalesce(F.col("menu_n"), F.lit(1)) * F.coalesce(F.col("rule_n"), F.lit(1))
     return joined.select(*MENU_COLUMNS, *RULE_COLUMNS, "menu_n", "rule_n", rows.alias(COUNT))
 
 
+def align_compact(menu_windows: DataFrame, rule_windows: DataFrame) -> DataFrame:
+    """Full outer pairing of both sides' windows, one row per distinct pair (see :func:`align_counted`)."""
+    return align_counted(compact(menu_windows, "menu"), compact(rule_windows, "rule"))
+
+
 def chunked(df: DataFrame, count: str = COUNT, chunk: int = EXPAND_CHUNK) -> DataFrame:
     """One row per chunk of at most ``chunk`` result rows, with its length in ``_len``."""
     n_chunks = F.ceil(F.col(count) / F.lit(chunk)).cast("long")
