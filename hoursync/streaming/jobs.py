@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ BATCH = "batch_id"
 
 
 def read_stream(spark: SparkSession, source_dir: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """A Parquet folder as a stream; files are taken oldest first."""
+    """A Parquet folder (or glob of folders) as a stream; files are taken oldest first."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -59,8 +60,17 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Every batch partition written so far; empty before the first batch."""
+    full = f"{schema}, {BATCH} long"
+    try:
+        return spark.read.schema(full).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], full)
+
+
 def _read_partitioned(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(f"{schema}, {BATCH} long").parquet(path).drop(BATCH)
+    return _read_batches(spark, path, schema).drop(BATCH)
 
 
 # Landing lines -> feed table.
@@ -237,7 +247,7 @@ def _pair_rows(aligned: DataFrame, tolerance: int, keyless: bool) -> DataFrame:
 
 def current_pairing(spark: SparkSession, pairs_path: str) -> DataFrame:
     """The labelled pairing as of the latest batch: each key's newest version."""
-    pairs = spark.read.schema(f"{PAIR_STORE_SCHEMA}, {BATCH} long").parquet(pairs_path)
+    pairs = _read_batches(spark, pairs_path, PAIR_STORE_SCHEMA)
     keyed = pairs.where(~F.col("keyless"))
     newest = keyed.groupBy(*KEY).agg(F.max(BATCH).alias("_newest"))
     current = keyed.join(newest, list(KEY)).where(F.col(BATCH) == F.col("_newest"))
