@@ -27,11 +27,11 @@ def _feeds(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _menu(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feeds.read_feed(spark, feeds.feed_table_path(tables_dir, MENU))
+    return feeds.spread(feeds.read_feed(spark, feeds.feed_table_path(tables_dir, MENU)))
 
 
 def _rule(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feeds.read_feed(spark, feeds.feed_table_path(tables_dir, RULE))
+    return feeds.spread(feeds.read_feed(spark, feeds.feed_table_path(tables_dir, RULE)))
 
 
 def _landing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -277,12 +277,12 @@ def join_fanout_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scan_menu_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The menu feed with its payload as a JSON value."""
-    return feeds.scan_feed(_menu(spark, tables_dir))
+    return feeds.scan_feed(feeds.read_feed(spark, feeds.feed_table_path(tables_dir, MENU)))
 
 
 def scan_rule_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rule feed with its payload as a JSON value."""
-    return feeds.scan_feed(_rule(spark, tables_dir))
+    return feeds.scan_feed(feeds.read_feed(spark, feeds.feed_table_path(tables_dir, RULE)))
 
 
 def preview_feed(spark: SparkSession, tables_dir: str, feed: str = MENU) -> DataFrame:

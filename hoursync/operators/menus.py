@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from hoursync.functions.clock import cut_clock
 from hoursync.functions.json import empty_array, json_array, json_object, member, scalar_text, truthy
-from hoursync.sources.feeds import PAYLOAD, parsed
+from hoursync.sources.feeds import PAYLOAD, parsed, where_parsed
 
 # Weekday names for flag positions 0 to 6, Monday first, as the menu platform orders them.
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
@@ -226,4 +226,5 @@ def reaches_hours(v: Column) -> Column:
 def skip_missing_branches(df: DataFrame) -> DataFrame:
     """Captures whose payload reaches at least one hour block; others dropped quietly."""
     p = parsed(df, "b_name", "vb_name", "fetched_at", "loaded_at")
-    return p.where(reaches_hours(F.col(PAYLOAD))).select("b_name", "vb_name", "fetched_at", "loaded_at")
+    kept = where_parsed(p, reaches_hours(F.col(PAYLOAD)))
+    return kept.select("b_name", "vb_name", "fetched_at", "loaded_at")

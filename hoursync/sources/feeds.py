@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, VariantType
 
@@ -36,11 +36,24 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*FEED_COLUMNS)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over every core when the scan yields fewer splits than cores.
+
+    A feed stored as a few large unsplittable files (one Parquet row group
+    each) would otherwise be parsed by a handful of tasks.  Large inputs are
+    read as many splits and pass through untouched, without a shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_feeds(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The menu feed and the rule feed of a folder of tables."""
+    """The menu feed and the rule feed of a folder of tables, spread for parsing."""
     return (
-        read_feed(spark, feed_table_path(tables_dir, MENU)),
-        read_feed(spark, feed_table_path(tables_dir, RULE)),
+        spread(read_feed(spark, feed_table_path(tables_dir, MENU))),
+        spread(read_feed(spark, feed_table_path(tables_dir, RULE))),
     )
 
 
@@ -64,6 +77,18 @@ def parsed(df: DataFrame, *keep: str, column: str = "response") -> DataFrame:
     return wrapped.select(*keep, unwrap(F.col("_wrapped")).alias(PAYLOAD))
 
 
+def where_parsed(df: DataFrame, condition: Column) -> DataFrame:
+    """Keep the rows where ``condition`` holds, for conditions over parsed values.
+
+    Spark pushes a plain ``where`` below the projections it depends on,
+    substituting their expressions, so a filter on the parsed payload would
+    parse every row a second time.  Emitting each kept row from a generator
+    keeps the condition above the one parse.
+    """
+    row = F.struct(*[F.col(c) for c in df.columns])
+    return df.select(F.inline(F.when(condition, F.array(row))))
+
+
 def scan_feed(df: DataFrame) -> DataFrame:
     """The feed with ``response`` held as a JSON value.
 
@@ -114,6 +139,6 @@ def unreadable_payloads(menu: DataFrame, rule: DataFrame) -> DataFrame:
             .when(~starts_object(text), F.lit("not_object"))
         )
         flagged = p.select(F.lit(feed).alias("feed"), "b_name", "vb_name", "response", "fetched_at", reason.alias("reason"))
-        return flagged.where(F.col("reason").isNotNull())
+        return where_parsed(flagged, F.col("reason").isNotNull())
 
     return side(menu, MENU).unionByName(side(rule, RULE))

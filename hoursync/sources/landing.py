@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoursync.functions.json import is_json_null, is_string, member, starts_object, unwrap, wrap_and_parse
+from hoursync.sources.feeds import where_parsed
 
 LOADED_COLUMNS = ("file_name", "line_no", "b_name", "vb_name", "response")
 
@@ -95,6 +96,6 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 def load_lines(lines: DataFrame, feed: str) -> LoadResult:
     """Loaded rows and quarantined lines of one platform."""
     judged = judge_lines(distinct_lines(lines, feed))
-    loaded = judged.where("valid").select(*LOADED_COLUMNS)
-    quarantine = judged.where(~F.col("valid")).select("file_name", "line_no", "line")
+    loaded = where_parsed(judged, F.col("valid")).select(*LOADED_COLUMNS)
+    quarantine = where_parsed(judged, ~F.col("valid")).select("file_name", "line_no", "line")
     return LoadResult(loaded, quarantine)
