@@ -122,6 +122,14 @@ def project_listing(menu: DataFrame, rule: DataFrame) -> DataFrame:
     return side(menu, MENU).unionByName(side(rule, RULE))
 
 
+# The listing identity of every capture of both feeds, as SQL over views named menu_feed and rule_feed.
+PROJECT_LISTING_SQL = """
+SELECT 'menu' AS feed, b_name AS slug, vb_name AS virtual_restaurant_name, fetched_at FROM menu_feed
+UNION ALL
+SELECT 'rule' AS feed, b_name AS slug, vb_name AS virtual_restaurant_name, fetched_at FROM rule_feed
+"""
+
+
 def unreadable_payloads(menu: DataFrame, rule: DataFrame) -> DataFrame:
     """Captures whose payload cannot be read, with the reason.
 
