@@ -136,28 +136,31 @@ def weekday_positions(df: DataFrame) -> DataFrame:
     return active_days(df).select("b_name", "vb_name", "position", weekday_name(F.col("position")).alias("day"))
 
 
-def menu_clock_texts(df: DataFrame) -> DataFrame:
-    """One row per window with the uncut clock texts and the lower-case day."""
-    return active_days(df).select(
+def menu_clock_texts(df: DataFrame, extra=()) -> DataFrame:
+    """One row per window with the uncut clock texts, the lower-case day and ``extra`` columns."""
+    return active_days(df, keep=("b_name", "vb_name", *extra)).select(
         "b_name", "vb_name",
         weekday_name(F.col("position"), lower=True).alias("day"),
         F.col("start_time").alias("raw_open"),
         F.col("end_time").alias("raw_close"),
+        *extra,
     )
 
 
-def menu_windows(df: DataFrame) -> DataFrame:
+def menu_windows(df: DataFrame, extra=()) -> DataFrame:
     """One opening window per complete hour block and active weekday flag.
 
     Columns: ``menu_slug, virtual_restaurant_name, day, menu_open_time,
     menu_close_time``; clocks are cut to their first five characters.
+    ``extra`` input columns are carried after the five.
     """
-    return menu_clock_texts(df).select(
+    return menu_clock_texts(df, extra).select(
         F.col("b_name").alias("menu_slug"),
         F.col("vb_name").alias("virtual_restaurant_name"),
         "day",
         cut_clock(F.col("raw_open")).alias("menu_open_time"),
         cut_clock(F.col("raw_close")).alias("menu_close_time"),
+        *extra,
     )
 
 

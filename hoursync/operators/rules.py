@@ -43,32 +43,35 @@ def unnest_rules(df: DataFrame, catalog: str = DEFAULT_CATALOG, keep=("b_name",
     return p.select(*keep, F.explode(rule_list(F.col(PAYLOAD), catalog)).alias("rule"))
 
 
-def rule_clock_texts(df: DataFrame, catalog: str = DEFAULT_CATALOG) -> DataFrame:
-    """Uncut ``from``/``to`` texts and the first day of every rule, with the listing."""
-    rules = unnest_rules(df, catalog, keep=("b_name", "vb_name"))
+def rule_clock_texts(df: DataFrame, catalog: str = DEFAULT_CATALOG, extra=()) -> DataFrame:
+    """Uncut ``from``/``to`` texts and the first day of every rule, with the listing and ``extra`` columns."""
+    rules = unnest_rules(df, catalog, keep=("b_name", "vb_name", *extra))
     r = F.col("rule")
     return rules.select(
         "b_name", "vb_name",
         scalar_text(r, "days_of_week", 0).alias("first_day"),
         scalar_text(r, "from").alias("raw_open"),
         scalar_text(r, "to").alias("raw_close"),
+        *extra,
     )
 
 
-def rule_windows(df: DataFrame, catalog: str = DEFAULT_CATALOG) -> DataFrame:
+def rule_windows(df: DataFrame, catalog: str = DEFAULT_CATALOG, extra=()) -> DataFrame:
     """One opening window per schedule rule of the catalog.
 
     Columns: ``rule_slug, virtual_restaurant_name, day, rule_open_time,
     rule_close_time``.  ``day`` is the lower-cased first listed day; clocks are
-    cut to their first five characters.
+    cut to their first five characters.  ``extra`` input columns are carried
+    after the five.
     """
-    texts = rule_clock_texts(df, catalog)
+    texts = rule_clock_texts(df, catalog, extra)
     return texts.select(
         F.col("b_name").alias("rule_slug"),
         F.col("vb_name").alias("virtual_restaurant_name"),
         F.lower("first_day").alias("day"),
         cut_clock(F.col("raw_open")).alias("rule_open_time"),
         cut_clock(F.col("raw_close")).alias("rule_close_time"),
+        *extra,
     )
 
 

@@ -68,3 +68,16 @@ def test_saved_report_replaces_on_rerun(spark, data_root, scratch):
     expected = Counter(tuple(r) for r in jobs.hours_report(spark, d).collect())
     assert first == second == expected
     assert Counter(tuple(r) for r in spark.table("hours_report").collect()) == expected
+
+
+@pytest.mark.parametrize("sf", ["odd", "sf0.01"])
+def test_current_report_equals_report_over_latest_listings(spark, data_root, sf):
+    from hoursync.plans import report
+    from hoursync.sources import feeds
+
+    menu, rule_feed = feeds.read_feeds(spark, os.path.join(data_root, sf))
+    latest = listings.latest_listings(menu, rule_feed)
+    reduced_menu = latest.where("feed = 'menu'").select("b_name", "vb_name", "response")
+    reduced_rule = latest.where("feed = 'rule'").select("b_name", "vb_name", "response")
+    expected = Counter(tuple(r) for r in report.hours_report(reduced_menu, reduced_rule).collect())
+    assert Counter(tuple(r) for r in listings.current_hours_report(menu, rule_feed).collect()) == expected
