@@ -16,8 +16,9 @@ non-blank line goes to the quarantine with its file, line number and raw text.
 from __future__ import annotations
 
 from typing import NamedTuple
+from urllib.parse import urlparse
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoursync.functions.json import is_json_null, is_string, member, starts_object, unwrap, wrap_and_parse
@@ -31,6 +32,43 @@ class LoadResult(NamedTuple):
     quarantine: DataFrame
 
 
+def read_landing_files(spark: SparkSession, path: str) -> DataFrame:
+    """Landed JSON Lines files as rows of ``file_name, line_no, line, landed_at``.
+
+    Each file is read as one text value and split into numbered lines, so line
+    numbers are exact; ``landed_at`` is the file's modification time.  JSON
+    Lines drops arrive as many modest files, each read by one task.
+    ``file_name`` is the path below ``path``, so its first segment names the
+    platform.
+    """
+    root = urlparse(path).path.rstrip("/")
+    files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.split(F.col("value"), "\n").alias("lines"),
+    )
+    lines = files.select("file_path", "landed_at", F.posexplode("lines").alias("pos", "line"))
+    below_root = F.regexp_extract(F.col("file_path"), "^.*?\\Q" + root + "\\E/(.*)$", 1)
+    return lines.select(
+        below_root.alias("file_name"),
+        (F.col("pos") + 1).cast("long").alias("line_no"),
+        "line",
+        "landed_at",
+    )
+
+
+def read_feed_json(spark: SparkSession, path: str) -> DataFrame:
+    """Feed captures stored as JSON Lines of ``b_name``, ``vb_name`` and a ``response`` object.
+
+    Spark's JSON reader fills the declared columns and keeps ``response`` as
+    a VARIANT; lines it cannot read give NULL columns.  Use
+    :func:`read_landing_files` with :func:`load_lines` where bad lines must be
+    quarantined instead.
+    """
+    reader = spark.read.schema("b_name string, vb_name string, response variant").option("recursiveFileLookup", "true")
+    return reader.json(path)
+
+
 def feed_of(file_name: Column) -> Column:
     """Platform named by the first path segment of a landed file."""
     return F.substring_index(file_name, "/", 1)
