@@ -11,7 +11,7 @@ import pytest
 
 from hoursync import jobs
 from hoursync.plans import report_sql
-from hoursync.sources import feeds
+from hoursync.sources import feeds, landing_sql
 
 PAIRS = {
     "hours_report": report_sql.HOURS_REPORT_SQL,
@@ -49,6 +49,7 @@ PAIRS = {
     "unreadable_payloads": report_sql.UNREADABLE_PAYLOADS_SQL,
     "rule_windows_all_days": report_sql.RULE_WINDOWS_ALL_DAYS_SQL,
     "project_listing": feeds.PROJECT_LISTING_SQL,
+    "landing_quarantine": landing_sql.LANDING_QUARANTINE_SQL,
 }
 
 
@@ -61,7 +62,7 @@ def _plain(v):
 def _duck(tables: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("menu_feed", "rule_feed"):
+    for name in ("menu_feed", "rule_feed", "landing_lines"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{tables}/{name}.parquet'")
     return [tuple(_plain(v) for v in row) for row in con.execute(sql).fetchall()]
 
