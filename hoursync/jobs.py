@@ -8,6 +8,7 @@ the operators directly to run on other inputs.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -338,6 +339,4 @@ def save_hours_report(spark: SparkSession, tables_dir: str, table_path: str | No
 
 def _scope(tables_dir: str) -> str:
     """A folder name that keeps tables built from different inputs apart."""
-    import hashlib
-
     return hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:16]
