@@ -39,13 +39,13 @@ def read_stream(spark: SparkSession, source_dir: str, schema: str, files_per_bat
     return reader.parquet(source_dir)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch into its own partition, replacing an earlier attempt."""
+def write_batch(df: DataFrame, path: str, batch_id: int, *partition_by: str) -> None:
+    """Write one micro-batch into its own partitions, replacing an earlier attempt."""
     (
         df.withColumn(BATCH, F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
+        .partitionBy(*partition_by, BATCH)
         .parquet(path)
     )
 
@@ -149,8 +149,9 @@ def stream_latest_listings(
 
 WINDOW_STORE_SCHEMA = (
     "side string, k_name string, slug string, name string, day string, "
-    "open_time string, close_time string, n long"
+    "open_time string, close_time string, n long, bucket int"
 )
+KEY_BUCKETS = 64
 PAIR_STORE_SCHEMA = (
     "k_name string, k_slug string, k_day string, keyless boolean, "
     "rule_slug string, virtual_restaurant_name string, menu_slug string, day string, "
@@ -189,12 +190,14 @@ def stream_hours_report(
     checkpoint: str,
     files_per_batch: int | None = None,
     tolerance: int = DEFAULT_TOLERANCE,
+    key_buckets: int = KEY_BUCKETS,
 ) -> DataFrame:
     """Keep the labelled pairing of both feeds current while captures arrive.
 
-    Every batch appends its windows, counted, to a window store.  For each join
-    key the batch touches, the key's pairs are recomputed from all stored
-    windows and written as the key's newest version in a pair store; windows
+    Every batch appends its windows, counted, to a window store partitioned by
+    a hash bucket of the join key.  For each join key the batch touches, the
+    key's pairs are recomputed from the stored windows of the touched buckets
+    only, and written as the key's newest version in a pair store; windows
     with a NULL key part never pair and are written once.  The current pairing
     takes, per key, the version of the latest batch, so a window whose partner
     arrives weeks later ends up paired with no unmatched row left behind.
@@ -206,14 +209,18 @@ def stream_hours_report(
     def handle(batch: DataFrame, batch_id: int) -> None:
         menu_rows = batch.where(F.col("feed") == MENU).select("b_name", "vb_name", "response")
         rule_rows = batch.where(F.col("feed") == RULE).select("b_name", "vb_name", "response")
-        fresh = _store_rows(compact(menu_windows(menu_rows), "menu"), "menu").unionByName(
+        rows = _store_rows(compact(menu_windows(menu_rows), "menu"), "menu").unionByName(
             _store_rows(compact(rule_windows(rule_rows), "rule"), "rule")
-        ).persist()
+        )
+        bucket = F.pmod(F.xxhash64("k_name", "slug", "day"), F.lit(key_buckets)).cast("int")
+        fresh = rows.withColumn("bucket", bucket).persist()
         try:
-            write_batch(fresh, windows_path, batch_id)
+            write_batch(fresh, windows_path, batch_id, "bucket")
             keyed = fresh.where(F.col("k_name").isNotNull() & F.col("slug").isNotNull() & F.col("day").isNotNull())
             touched = keyed.select(F.col("k_name"), F.col("slug").alias("k_slug"), F.col("day").alias("k_day")).distinct()
-            store = _read_partitioned(spark, windows_path, WINDOW_STORE_SCHEMA)
+            # At most key_buckets values, so this list is bounded however large the batch.
+            buckets = [r.bucket for r in keyed.select("bucket").distinct().collect()]
+            store = _read_partitioned(spark, windows_path, WINDOW_STORE_SCHEMA).where(F.col("bucket").isin(buckets))
             affected = store.join(
                 touched,
                 (store["k_name"] == touched["k_name"]) & (store["slug"] == touched["k_slug"]) & (store["day"] == touched["k_day"]),
@@ -221,7 +228,7 @@ def stream_hours_report(
             )
             paired = align_counted(_side_counts(affected, "menu"), _side_counts(affected, "rule"))
             keyed_rows = _pair_rows(paired, tolerance, keyless=False)
-            loose = fresh.where(~(F.col("k_name").isNotNull() & F.col("slug").isNotNull() & F.col("day").isNotNull()))
+            loose = fresh.where(~(F.col("k_name").isNotNull() & F.col("slug").isNotNull() & F.col("day").isNotNull())).drop("bucket")
             loose_pairs = align_counted(_side_counts(loose, "menu"), _side_counts(loose, "rule"))
             write_batch(keyed_rows.unionByName(_pair_rows(loose_pairs, tolerance, keyless=True)), pairs_path, batch_id)
         finally:
