@@ -23,7 +23,6 @@ from hoursync.operators.align import COUNT, align_counted, coalesced_keys, compa
 from hoursync.operators.classify import CLOCKS, REPORT_COLUMNS
 from hoursync.operators.menus import menu_windows
 from hoursync.operators.rules import rule_windows
-from hoursync.plans.tables import VersionedTable
 from hoursync.sources.feeds import FEED_SCHEMA, MENU, RULE
 from hoursync.sources.landing import LOADED_COLUMNS, distinct_lines, judge_lines
 
@@ -133,13 +132,17 @@ def stream_latest_listings(
     job, so a capture fetched earlier never overrides a later one however late
     it arrives, and replaying a batch changes nothing.
     """
-    table = VersionedTable(spark, table_root)
+    table = listings.listings_table(spark, table_root)
     arrivals = _tagged_feeds(spark, menu_dir, rule_dir, files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         menu = listings.listing_captures(batch.where(F.col("feed") == MENU), MENU)
         rule = listings.listing_captures(batch.where(F.col("feed") == RULE), RULE)
-        listings.merge_into(table, menu.unionByName(rule))
+        arrivals_now = menu.unionByName(rule).persist()
+        try:
+            listings.merge_into(table, arrivals_now)
+        finally:
+            arrivals_now.unpersist()
 
     _run(arrivals, handle, checkpoint)
     return table.read()
