@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from hoursync.functions.clock import cut_clock, minute_of_day
 from hoursync.operators import align, classify, coverage, menus, rules
+from hoursync.operators import history
 from hoursync.operators import listings as listing_ops
 from hoursync.plans import report, variants
 from hoursync.plans.tables import VersionedTable, work_root
@@ -327,6 +328,11 @@ def current_hours_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listing_ops.current_hours_report(menu, rule)
 
 
+def hours_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windows added or removed at each capture of a listing, against its previous capture."""
+    return history.hours_changes(*_feeds(spark, tables_dir))
+
+
 def save_hours_report(spark: SparkSession, tables_dir: str, table_path: str | None = None, name: str = "hours_report") -> DataFrame:
     """Write the report to a table that a rerun replaces, and return its contents."""
     path = table_path or os.path.join(work_root(spark), "reports", _scope(tables_dir))

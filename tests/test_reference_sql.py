@@ -10,6 +10,7 @@ import duckdb
 import pytest
 
 from hoursync import jobs
+from hoursync.operators import history_sql
 from hoursync.plans import report_sql
 from hoursync.sources import feeds, landing_sql
 
@@ -50,6 +51,7 @@ PAIRS = {
     "rule_windows_all_days": report_sql.RULE_WINDOWS_ALL_DAYS_SQL,
     "project_listing": feeds.PROJECT_LISTING_SQL,
     "landing_quarantine": landing_sql.LANDING_QUARANTINE_SQL,
+    "hours_changes": history_sql.HOURS_CHANGES_SQL,
 }
 
 
