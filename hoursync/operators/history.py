@@ -207,9 +207,11 @@ def feed_hours_changes(df: DataFrame, feed: str, tasks: int | None = None) -> Da
 
     The payload is parsed once.  Only light rows move: the identity and the
     window array of each capture, in one range shuffle; the comparison runs
-    inside each row.
+    inside each row.  Those rows are checkpointed before the shuffle,
+    because the range split samples its input in a pass of its own, which
+    would otherwise parse every payload a second time.
     """
-    hours = capture_hours(df, feed)
+    hours = capture_hours(df, feed).checkpoint()
     pairs = previous_rows(hours, ("b_name", "name_key"), ORDER, (*ORDER, "windows"), tasks)
     changed = pairs.where(F.col(FOUND) & ~F.col("windows").eqNullSafe(F.col("previous_windows")))
     rows = changed.select(
