@@ -56,6 +56,11 @@ def hours_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.hours_report(*_feeds(spark, tables_dir))
 
 
+def pickup_hours_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sorted report against the rule feed's pickup catalog instead of delivery."""
+    return report.hours_report(*_feeds(spark, tables_dir), catalog=rules.PICKUP_CATALOG)
+
+
 def hours_report_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report that stops on an unparsable clock in a differing pair."""
     return report.hours_report_strict(*_feeds(spark, tables_dir))

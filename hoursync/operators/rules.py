@@ -26,6 +26,7 @@ from hoursync.functions.json import json_array, scalar_text
 from hoursync.sources.feeds import PAYLOAD, parsed
 
 DEFAULT_CATALOG = "STANDARD_DELIVERY"
+PICKUP_CATALOG = "STANDARD_PICKUP"
 
 
 def rule_list(payload: Column, catalog: str = DEFAULT_CATALOG) -> Column:

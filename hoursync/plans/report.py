@@ -51,14 +51,20 @@ def sort_report(labelled: DataFrame) -> DataFrame:
     return expand_chunks(ordered).select(*REPORT_COLUMNS)
 
 
-def hours_report(menu_feed: DataFrame, rule_feed: DataFrame, tolerance: int = labels.DEFAULT_TOLERANCE) -> DataFrame:
+def hours_report(
+    menu_feed: DataFrame,
+    rule_feed: DataFrame,
+    tolerance: int = labels.DEFAULT_TOLERANCE,
+    catalog: str = DEFAULT_CATALOG,
+) -> DataFrame:
     """The sorted report comparing both platforms' windows per listing and day.
 
     ``In Range`` rows are kept.  A differing pair with an unreadable clock is
     labelled ``Out of Range`` and unreadable payloads give no windows, so one
-    bad capture never fails the job.
+    bad capture never fails the job.  ``catalog`` picks the rule feed's
+    catalog; the delivery catalog by default.
     """
-    return sort_report(reconcile_compact(menu_feed, rule_feed, tolerance))
+    return sort_report(reconcile_compact(menu_feed, rule_feed, tolerance, catalog=catalog))
 
 
 def hours_report_strict(menu_feed: DataFrame, rule_feed: DataFrame, tolerance: int = labels.DEFAULT_TOLERANCE) -> DataFrame:

@@ -52,6 +52,7 @@ PAIRS = {
     "project_listing": feeds.PROJECT_LISTING_SQL,
     "landing_quarantine": landing_sql.LANDING_QUARANTINE_SQL,
     "hours_changes": history_sql.HOURS_CHANGES_SQL,
+    "pickup_hours_report": report_sql.PICKUP_HOURS_REPORT_SQL,
 }
 
 

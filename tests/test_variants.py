@@ -34,3 +34,17 @@ def test_shift_paired_report_pairs_by_rank(spark):
     got = Counter((r.rule_open_time, r.menu_open_time, r.is_out_of_range) for r in rows)
     assert got == Counter({("09:00", "09:00", "In Range"): 1, ("17:03", "17:00", NEAR): 1, ("23:00", None, "Unknown"): 1})
     assert len(report.hours_report(menu, rule_feed).collect()) == 4 * 3
+
+
+def test_pickup_report_reads_the_pickup_catalog(spark):
+    menu = feed(spark, [("k", "B", menu_payload([block("10:00", "22:00")]))])
+    both = {"availability_by_catalog": {
+        "STANDARD_DELIVERY": {"schedule_rules": [rule(("MONDAY",), "10:00:00.000", "22:00:00.000")]},
+        "STANDARD_PICKUP": {"schedule_rules": [rule(("MONDAY",), "11:00:00.000", "21:00:00.000")]},
+    }}
+    only_delivery = rule_payload([rule(("MONDAY",), "10:00:00.000", "22:00:00.000")])
+    rule_feed = feed(spark, [("k", "B", both), ("j", "C", only_delivery)])
+    delivery = {(r.rule_slug, r.rule_open_time, r.is_out_of_range) for r in report.hours_report(menu, rule_feed).collect()}
+    pickup = {(r.rule_slug, r.rule_open_time, r.is_out_of_range) for r in report.hours_report(menu, rule_feed, catalog="STANDARD_PICKUP").collect()}
+    assert delivery == {("k", "10:00", "In Range"), ("j", "10:00", "Unknown")}
+    assert pickup == {("k", "11:00", "Out of Range")}
