@@ -103,7 +103,9 @@ def previous_rows(
     should be distinct on ``key`` and ``order`` together, otherwise ties are
     taken in an arbitrary order.  ``tasks`` is the number of range partitions,
     by default the session's shuffle partitions.  Columns pass through Arrow
-    unchanged, so every Spark type that Arrow carries is kept exactly.
+    unchanged, so every Spark type that Arrow carries is kept exactly.  The
+    range-partitioned rows are checkpointed when this is called, into the
+    session's checkpoint folder, which must be set.
     """
     spark = df.sparkSession
     tasks = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
