@@ -144,7 +144,8 @@ def previous_rows(
 
 
 # A capture's identity, and the order of a listing's captures.
-CAPTURE = ("b_name", "name_key", "fetched_us", "loaded_us", "vb_name", "h")
+LISTING = ("feed", "b_name", "name_key")
+CAPTURE = (*LISTING, "fetched_us", "loaded_us", "vb_name", "h")
 ORDER = ("fetched_us", "loaded_us", "vb_name", "h")
 
 
@@ -194,30 +195,29 @@ def _changes(now: Column, before: Column) -> Column:
     return F.filter(diffs, lambda c: c["d"] != 0)
 
 
-def feed_hours_changes(df: DataFrame, feed: str, tasks: int | None = None) -> DataFrame:
+def changes_between_captures(hours: DataFrame, tasks: int | None = None) -> DataFrame:
     """Windows added or removed at each capture of a listing, against the capture just before.
 
-    Columns: ``feed, b_name, vb_name, fetched_at, loaded_at,
-    previous_vb_name, previous_fetched_at, previous_loaded_at, day,
-    open_time, close_time, change, windows``.  ``change`` is ``added`` or
-    ``removed`` and ``windows`` is how many copies of that window appeared or
-    disappeared.  A listing's captures are ordered by fetch time, then load
-    time, spelling and payload hash; a capture stored several times compares
-    equal to its copy and adds nothing.  A capture with the same windows as
-    the one before gives no rows, and the first capture of a listing is not
-    compared.
-
-    The payload is parsed once.  Only light rows move: the identity and the
-    window array of each capture, in one range shuffle; the comparison runs
-    inside each row.  Those rows are checkpointed before the shuffle,
-    because the range split samples its input in a pass of its own, which
-    would otherwise parse every payload a second time.
+    ``hours`` holds :func:`capture_hours` rows of one or more feeds.  Columns:
+    ``feed, b_name, vb_name, fetched_at, loaded_at, previous_vb_name,
+    previous_fetched_at, previous_loaded_at, day, open_time, close_time,
+    change, windows``.  ``change`` is ``added`` or ``removed`` and
+    ``windows`` is how many copies of that window appeared or disappeared.  A
+    listing's captures are ordered by fetch time, then load time, spelling and
+    payload hash; a capture stored several times compares equal to its copy
+    and adds nothing.  A capture with the same windows as the one before gives
+    no rows, and the first capture of a listing is not compared.
+
+    Only light rows move: the identity and the window array of each capture,
+    in one range shuffle; the comparison runs inside each row.  Those rows are
+    checkpointed before the shuffle, because the range split samples its
+    input in a pass of its own, which would otherwise parse every payload a
+    second time.
     """
-    hours = capture_hours(df, feed).checkpoint()
-    pairs = previous_rows(hours, ("b_name", "name_key"), ORDER, (*ORDER, "windows"), tasks)
+    pairs = previous_rows(hours.checkpoint(), LISTING, ORDER, (*ORDER, "windows"), tasks)
     changed = pairs.where(F.col(FOUND) & ~F.col("windows").eqNullSafe(F.col("previous_windows")))
     rows = changed.select(
-        F.lit(feed).alias("feed"), "b_name", "vb_name",
+        "feed", "b_name", "vb_name",
         F.timestamp_micros("fetched_us").alias("fetched_at"), F.timestamp_micros("loaded_us").alias("loaded_at"),
         "previous_vb_name",
         F.timestamp_micros("previous_fetched_us").alias("previous_fetched_at"),
@@ -232,6 +232,16 @@ def feed_hours_changes(df: DataFrame, feed: str, tasks: int | None = None) -> Da
     )
 
 
+def feed_hours_changes(df: DataFrame, feed: str, tasks: int | None = None) -> DataFrame:
+    """Window changes between consecutive captures of every listing of one feed."""
+    return changes_between_captures(capture_hours(df, feed), tasks)
+
+
 def hours_changes(menu: DataFrame, rule: DataFrame, tasks: int | None = None) -> DataFrame:
-    """Window changes between consecutive captures of every listing of both feeds."""
-    return feed_hours_changes(menu, MENU, tasks).unionByName(feed_hours_changes(rule, RULE, tasks))
+    """Window changes between consecutive captures of every listing of both feeds.
+
+    Both feeds go through one range split, with the feed as part of the
+    listing, so the job runs each step once rather than once per feed.
+    """
+    hours = capture_hours(menu, MENU).unionByName(capture_hours(rule, RULE))
+    return changes_between_captures(hours, tasks)
