@@ -31,6 +31,7 @@ from hoursync.functions.json import empty_array, scalar_text
 from hoursync.operators.listings import listing_captures
 from hoursync.operators.menus import windows_array
 from hoursync.operators.rules import rule_list
+from hoursync.plans.tables import work_root
 from hoursync.sources.feeds import MENU, PAYLOAD, RULE, parsed
 
 FOUND = "has_previous"
@@ -108,6 +109,7 @@ def previous_rows(
     session's checkpoint folder, which must be set.
     """
     spark = df.sparkSession
+    work_root(spark)
     tasks = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [*key, *order]
     ranged = df.repartitionByRange(tasks, *sort_cols).sortWithinPartitions(*sort_cols)
