@@ -1,4 +1,4 @@
-"""Plan shape of the report: one parse per feed, no Python on executors, one join."""
+"""Plan shapes: the report parses once per feed, runs no Python and joins once; the history moves only light rows."""
 
 from __future__ import annotations
 
@@ -37,3 +37,15 @@ def test_preview_is_a_limit_without_shuffle(spark, data_root):
     plan = _plan(df)
     assert "Exchange" not in plan
     assert "Limit" in plan
+
+
+def test_history_plan_moves_only_light_rows(spark, data_root):
+    df = jobs.hours_changes(spark, os.path.join(data_root, "sf0.001"))
+    df.collect()
+    plan = _plan(df)
+    # Payloads are parsed once, before the checkpoints; what remains reads the
+    # checkpointed capture rows, which hold no payload.
+    assert "parseJson" not in plan
+    assert "response" not in plan and "payload" not in plan
+    # The only exchange left is the small step across task boundaries.
+    assert plan.count("Exchange") == 1 and "SinglePartition" in plan
