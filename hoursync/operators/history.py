@@ -35,6 +35,11 @@ from hoursync.plans.tables import work_root
 from hoursync.sources.feeds import MENU, PAYLOAD, RULE, parsed
 
 FOUND = "has_previous"
+CHANGES_SCHEMA = (
+    "feed string, b_name string, vb_name string, fetched_at timestamp, loaded_at timestamp, "
+    "previous_vb_name string, previous_fetched_at timestamp, previous_loaded_at timestamp, "
+    "day string, open_time string, close_time string, change string, windows bigint"
+)
 HEAD = "_first_in_task"
 TAIL = "_last_in_task"
 
@@ -197,11 +202,11 @@ def _changes(now: Column, before: Column) -> Column:
     return F.filter(diffs, lambda c: c["d"] != 0)
 
 
-def changes_between_captures(hours: DataFrame, tasks: int | None = None) -> DataFrame:
+def keyed_changes(hours: DataFrame, tasks: int | None = None) -> DataFrame:
     """Windows added or removed at each capture of a listing, against the capture just before.
 
     ``hours`` holds :func:`capture_hours` rows of one or more feeds.  Columns:
-    ``feed, b_name, vb_name, fetched_at, loaded_at, previous_vb_name,
+    ``feed, b_name, name_key, vb_name, fetched_at, loaded_at, previous_vb_name,
     previous_fetched_at, previous_loaded_at, day, open_time, close_time,
     change, windows``.  ``change`` is ``added`` or ``removed`` and
     ``windows`` is how many copies of that window appeared or disappeared.  A
@@ -219,7 +224,7 @@ def changes_between_captures(hours: DataFrame, tasks: int | None = None) -> Data
     pairs = previous_rows(hours.checkpoint(), LISTING, ORDER, (*ORDER, "windows"), tasks)
     changed = pairs.where(F.col(FOUND) & ~F.col("windows").eqNullSafe(F.col("previous_windows")))
     rows = changed.select(
-        "feed", "b_name", "vb_name",
+        "feed", "b_name", "name_key", "vb_name",
         F.timestamp_micros("fetched_us").alias("fetched_at"), F.timestamp_micros("loaded_us").alias("loaded_at"),
         "previous_vb_name",
         F.timestamp_micros("previous_fetched_us").alias("previous_fetched_at"),
@@ -227,13 +232,18 @@ def changes_between_captures(hours: DataFrame, tasks: int | None = None) -> Data
         F.explode(_changes(F.col("windows"), F.col("previous_windows"))).alias("c"),
     )
     return rows.select(
-        *rows.columns[:8],
+        *rows.columns[:9],
         F.col("c.w.day").alias("day"), F.col("c.w.open_time").alias("open_time"), F.col("c.w.close_time").alias("close_time"),
         F.when(F.col("c.d") > 0, F.lit("added")).otherwise(F.lit("removed")).alias("change"),
         F.abs(F.col("c.d")).cast("long").alias("windows"),
     )
 
 
+def changes_between_captures(hours: DataFrame, tasks: int | None = None) -> DataFrame:
+    """:func:`keyed_changes` without the listing's lower-cased name."""
+    return keyed_changes(hours, tasks).drop("name_key")
+
+
 def feed_hours_changes(df: DataFrame, feed: str, tasks: int | None = None) -> DataFrame:
     """Window changes between consecutive captures of every listing of one feed."""
     return changes_between_captures(capture_hours(df, feed), tasks)

@@ -1,4 +1,4 @@
-"""Streaming versions of the loader, the current-listings table and the pairing.
+"""Streaming versions of the loader, the current-listings table, the pairing and the hours history.
 
 Each job reads its input folders as Structured Streaming file sources and
 handles every micro-batch in ``foreachBatch``.  Output is written per batch
@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoursync.functions.labels import DEFAULT_TOLERANCE, agreement_label
-from hoursync.operators import listings
+from hoursync.operators import history, listings
 from hoursync.operators.align import COUNT, align_counted, coalesced_keys, compact, expand
 from hoursync.operators.classify import CLOCKS, REPORT_COLUMNS
 from hoursync.operators.menus import menu_windows
 from hoursync.operators.rules import rule_windows
+from hoursync.plans.tables import BucketedTable
 from hoursync.sources.feeds import FEED_SCHEMA, MENU, RULE
 from hoursync.sources.landing import LOADED_COLUMNS, distinct_lines, judge_lines
 
@@ -263,3 +264,51 @@ def current_pairing(spark: SparkSession, pairs_path: str) -> DataFrame:
     current = keyed.join(newest, list(KEY)).where(F.col(BATCH) == F.col("_newest"))
     rows = current.select(*REPORT_COLUMNS, COUNT).unionByName(pairs.where("keyless").select(*REPORT_COLUMNS, COUNT))
     return expand(rows).select(*REPORT_COLUMNS)
+
+
+# Feed captures -> history of each listing's hours.
+
+def stream_hours_changes(
+    spark: SparkSession,
+    menu_dir: str,
+    rule_dir: str,
+    table_root: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    buckets: int = 64,
+) -> DataFrame:
+    """Keep the window changes between consecutive captures current while captures arrive.
+
+    Each batch parses its captures once into light rows (identity and window
+    array) and merges them into a capture store bucketed by listing; a capture
+    stored again is kept once.  The changes of every bucket the batch touched
+    are then recomputed from the stored rows and replace that bucket of the
+    changes table.  A late capture that falls between two known captures
+    therefore replaces the pair it splits, and replaying a batch changes
+    nothing.  The result equals :func:`hoursync.operators.history.hours_changes`
+    over every capture received so far.
+    """
+    store = BucketedTable(spark, os.path.join(table_root, "captures"), history.LISTING, buckets)
+    found = BucketedTable(spark, os.path.join(table_root, "changes"), history.LISTING, buckets)
+    arrivals = _tagged_feeds(spark, menu_dir, rule_dir, files_per_batch)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        menu = history.capture_hours(batch.where(F.col("feed") == MENU), MENU)
+        rule = history.capture_hours(batch.where(F.col("feed") == RULE), RULE)
+        fresh = menu.unionByName(rule).checkpoint()
+        touched = [r[0] for r in fresh.select(store.bucket_of()).distinct().collect()]
+        if not touched:
+            return
+        stored = store.read(touched)
+        merged = fresh if stored is None else stored.unionByName(fresh)
+        store.replace_buckets(merged.dropDuplicates(list(history.CAPTURE)), touched)
+        changes = history.keyed_changes(store.read(touched)).checkpoint()
+        changed = [r[0] for r in changes.select(found.bucket_of()).distinct().collect()]
+        if changed:
+            found.replace_buckets(changes, changed)
+
+    _run(arrivals, handle, checkpoint)
+    result = found.read()
+    if result is None:
+        return spark.createDataFrame([], history.CHANGES_SCHEMA)
+    return result.drop("name_key")

@@ -11,6 +11,7 @@ from helpers import bag, block, feed, menu_payload, rule, rule_payload
 from pyspark.sql import functions as F
 
 from hoursync.operators import listings
+from hoursync.operators.history import hours_changes
 from hoursync.plans import report
 from hoursync.sources import landing
 from hoursync.streaming import jobs as streams
@@ -89,3 +90,28 @@ def test_stream_loader_loads_each_line_once(spark, scratch):
     as_text = [F.to_json("response").alias("response")]
     assert bag(loaded.select("file_name", "line_no", "b_name", "vb_name", *as_text)) == bag(batch.loaded.select("file_name", "line_no", "b_name", "vb_name", *as_text))
     assert bag(quarantine) == bag(batch.quarantine) == Counter({("menu/a.jsonl", 2, "{oops"): 1})
+
+
+def test_stream_hours_changes_splits_pairs_for_late_captures(spark, scratch):
+    menu_dir, rule_dir = _stage(spark, scratch)
+    table, ckpt = os.path.join(scratch, "history"), os.path.join(scratch, "ckpt")
+    nine = menu_payload([block("09:00")])
+    ten = menu_payload([block("10:00")])
+    first = feed(spark, [("k", "B", nine, T, T), ("k", "B", ten, T + timedelta(days=2), T + timedelta(days=2))])
+    rules = feed(spark, [("k", "B", rule_payload([rule()]), T, T), ("k", "B", rule_payload([]), T + timedelta(days=1), T + timedelta(days=1))])
+    _drop(first, menu_dir, "f1")
+    _drop(rules, rule_dir, "f1")
+    streams.stream_hours_changes(spark, _files(menu_dir), _files(rule_dir), table, ckpt, buckets=4)
+    # A capture fetched between the two known ones arrives late, and the
+    # first file arrives again under a new name.
+    late = feed(spark, [("k", "b", ten, T + timedelta(days=1), T + timedelta(days=9))])
+    _drop(late, menu_dir, "f2")
+    _drop(first, menu_dir, "f3")
+    got = streams.stream_hours_changes(spark, _files(menu_dir), _files(rule_dir), table, ckpt, buckets=4)
+    expected = hours_changes(first.unionByName(late), rules)
+    assert bag(got) == bag(expected)
+    menu_rows = sorted((r.fetched_at, r.previous_fetched_at, r.change) for r in got.collect() if r.feed == "menu")
+    assert menu_rows == [
+        (T + timedelta(days=1), T, "added"),
+        (T + timedelta(days=1), T, "removed"),
+    ]
