@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import tempfile
 import time
 import uuid
 
@@ -24,11 +26,19 @@ LOG_SCHEMA = "version string, path string, schema string"
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for tables and stream checkpoints: the session's checkpoint folder."""
+    """The shared folder for tables and checkpoints: the session's checkpoint folder.
+
+    A session that runs in one process may leave it unset and gets a temporary
+    folder.  On a cluster an unset folder is an error, as executors do not
+    share their local disks.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
+    if root:
+        return root
+    if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hoursync-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 class VersionedTable:
