@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoursync.llm import decontamination, packing, personal_data, sharding, token_counts
+from hoursync.llm import decontamination, near_dedup, packing, personal_data, sharding, token_counts
 from hoursync.llm.tokens import read_definition
 from hoursync.plans.tables import work_root
 
@@ -80,3 +80,8 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(joined(of(*personal_data.BASE_KINDS)), 256).alias("base_sha256"),
         joined(F.col("spans")).alias("spans"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group of near copies, by two-word shingles that are 80 percent alike."""
+    return near_dedup.near_duplicates(_table(spark, sf_dir, "documents"), words=2)
