@@ -8,7 +8,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoursync.llm import decontamination, near_dedup, packing, personal_data, sharding, token_counts
+from hoursync.llm import (
+    decontamination,
+    line_dedup,
+    near_dedup,
+    packing,
+    personal_data,
+    sharding,
+    token_counts,
+    url_filter,
+)
 from hoursync.llm.tokens import read_definition
 from hoursync.plans.tables import work_root
 
@@ -85,3 +94,13 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's group of near copies, by two-word shingles that are 80 percent alike."""
     return near_dedup.near_duplicates(_table(spark, sf_dir, "documents"), words=2)
+
+
+def repeated_document_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The lines of every document that repeat an earlier line of the corpus, with the class they share."""
+    return line_dedup.line_report(_table(spark, sf_dir, "documents"))
+
+
+def judged_page_addresses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether every page's address is allowed or blocked, and by which rule."""
+    return url_filter.judged_pages(_table(spark, sf_dir, "pages"))
