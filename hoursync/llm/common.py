@@ -21,9 +21,18 @@ def staged(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def small_side(df: DataFrame) -> DataFrame:
-    """A staged table of ids, marked for broadcast only when its counted rows are few."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+def small_side(df: DataFrame, numbers: Column | None = None) -> DataFrame:
+    """A staged table of ids, marked for broadcast only when it is counted to be small.
+
+    ``numbers`` is how many values a row holds, where that isn't one.
+    """
+    held = df.count() if numbers is None else df.agg(F.sum(numbers)).first()[0] or 0
+    return F.broadcast(df) if held <= BROADCAST_ROWS else df
+
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose doc_id is in ``dropped``; rows without one stay."""
+    return docs.join(small_side(staged(dropped.select("doc_id").distinct())), "doc_id", "left_anti").select(*docs.columns)
 
 
 def words(text: Column) -> Column:

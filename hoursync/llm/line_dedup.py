@@ -104,10 +104,6 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, least_length: int = LEAS
     )
 
 
-def _numbers(repeated: DataFrame) -> DataFrame:
-    return repeated.groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("repeated"))
-
-
 def line_report(docs: DataFrame, edits: int = EDITS, least_length: int = LEAST_LENGTH) -> DataFrame:
     """For every row of ``docs``: doc_id, n_lines, the numbers of its repeated lines and their classes.
 
@@ -130,9 +126,12 @@ def without_repeated_lines(docs: DataFrame, edits: int = EDITS, least_length: in
     Documents in which nothing but blanks would be left are removed.  Texts
     without repeated lines, NULL and blank ones included, pass unchanged.
     """
-    repeated = _numbers(repeated_lines(docs, edits, least_length)).withColumnRenamed("doc_id", "_doc_id")
+    numbers = repeated_lines(docs, edits, least_length).groupBy(F.col("doc_id").alias("_doc_id")).agg(
+        F.collect_set("line_no").alias("_repeated")
+    )
+    repeated = small_side(staged(numbers), F.size("_repeated"))
     joined = docs.join(repeated, docs["doc_id"] == repeated["_doc_id"], "left")
-    left = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("repeated", i))
-    text = F.when(F.col("repeated").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
-    emptied = F.col("repeated").isNotNull() & (F.regexp_replace(text, BLANKS, "") == "")
-    return joined.where(~emptied).withColumn("text", text).select(*docs.columns)
+    left = F.filter(F.split(docs["text"], "\n"), lambda _, i: ~F.array_contains("_repeated", i))
+    text = F.when(F.col("_repeated").isNull(), docs["text"]).otherwise(F.array_join(left, "\n"))
+    emptied = F.col("_repeated").isNotNull() & (F.regexp_replace(text, BLANKS, "") == "")
+    return joined.where(~emptied).select(*(text.alias(c) if c == "text" else docs[c] for c in docs.columns))

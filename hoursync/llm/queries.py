@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from hoursync.llm import (
     decontamination,
+    language_id,
     line_dedup,
     near_dedup,
     packing,
     personal_data,
+    quality_rules,
     sharding,
     token_counts,
     url_filter,
@@ -104,3 +106,17 @@ def repeated_document_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 def judged_page_addresses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether every page's address is allowed or blocked, and by which rule."""
     return url_filter.judged_pages(_table(spark, sf_dir, "pages"))
+
+
+def judged_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's text counts and whether quality rules keep it."""
+    judged = quality_rules.judged_documents(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule"
+    )
+
+
+def page_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every page, with the text model trained on the documents of known language."""
+    languages, table = language_id.train(_table(spark, sf_dir, "documents"))
+    return language_id.page_languages(_table(spark, sf_dir, "pages"), languages, table)
