@@ -11,6 +11,7 @@ from hoursync.plans.tables import work_root
 
 #: ASCII white space, the only characters that separate words.
 BLANKS = r"[\x20\x09-\x0D]"
+NOT_BLANK = r"[^\x20\x09-\x0D]"
 #: Rows up to which a narrow table of ids may be sent to every executor (about 50 MB).
 BROADCAST_ROWS = 1_000_000
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoursync.llm.common import BLANKS, components, small_side, staged
+from hoursync.llm.common import NOT_BLANK, components, small_side, staged
 
 #: Insertions, deletions and replacements up to which two lines count as one.
 EDITS = 2
@@ -25,7 +25,7 @@ LEAST_LENGTH = 24
 def _lines(docs: DataFrame, least_length: int) -> DataFrame:
     """doc_id, line_no, line and its id for every line long enough to be compared."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    long_enough = lines.where((F.length("line") >= least_length) & F.col("line").rlike(r"[^\x20\x09-\x0D]"))
+    long_enough = lines.where((F.length("line") >= least_length) & F.col("line").rlike(NOT_BLANK))
     return long_enough.withColumn("line_id", F.xxhash64("line"))
 
 
@@ -123,8 +123,9 @@ def line_report(docs: DataFrame, edits: int = EDITS, least_length: int = LEAST_L
 def without_repeated_lines(docs: DataFrame, edits: int = EDITS, least_length: int = LEAST_LENGTH) -> DataFrame:
     """``docs`` with every repeated line cut from its text; all columns stay.
 
-    Documents in which nothing but blanks would be left are removed.  Texts
-    without repeated lines, NULL and blank ones included, pass unchanged.
+    Documents that have no line of ``least_length`` left after a cut are
+    removed: all that they said was said before.  Texts without repeated lines,
+    NULL and blank ones included, pass unchanged.
     """
     numbers = repeated_lines(docs, edits, least_length).groupBy(F.col("doc_id").alias("_doc_id")).agg(
         F.collect_set("line_no").alias("_repeated")
@@ -133,5 +134,6 @@ def without_repeated_lines(docs: DataFrame, edits: int = EDITS, least_length: in
     joined = docs.join(repeated, docs["doc_id"] == repeated["_doc_id"], "left")
     left = F.filter(F.split(docs["text"], "\n"), lambda _, i: ~F.array_contains("_repeated", i))
     text = F.when(F.col("_repeated").isNull(), docs["text"]).otherwise(F.array_join(left, "\n"))
-    emptied = F.col("_repeated").isNotNull() & (F.regexp_replace(text, BLANKS, "") == "")
+    own = F.exists(left, lambda line: (F.length(line) >= least_length) & line.rlike(NOT_BLANK))
+    emptied = F.col("_repeated").isNotNull() & ~own
     return joined.where(~emptied).select(*(text.alias(c) if c == "text" else docs[c] for c in docs.columns))

@@ -19,7 +19,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoursync.llm.common import BLANKS, staged, words
+from hoursync.llm.common import BLANKS, NOT_BLANK, staged, words
 
 SYMBOLS = r"[#*$%&|<>]"
 #: Words in the windows whose repeats are counted.
@@ -97,7 +97,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
     Words are split at ASCII white space.  A NULL text has none of anything.
     """
     text = F.coalesce("text", F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NOT_BLANK))
     split = docs.select("doc_id", text.alias("text"), words(text).alias("found"), lines.alias("lines"))
     counts = {
         "n_words": F.size("found"),
