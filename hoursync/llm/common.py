@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,9 +18,18 @@ BROADCAST_ROWS = 1_000_000
 
 
 def staged(df: DataFrame) -> DataFrame:
-    """``df`` written once to the session's checkpoint folder, with its lineage cut."""
-    work_root(df.sparkSession)
-    return df.checkpoint()
+    """``df`` written once as a table in the session's shared work folder, and read from there.
+
+    That cuts its lineage, survives lost executors and gives the planner its
+    real size, which matters in loops: estimates would otherwise multiply with
+    every join.  The table goes when the session's driver ends.
+    """
+    spark = df.sparkSession
+    path = f"{work_root(spark)}/staged-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def small_side(df: DataFrame, numbers: Column | None = None) -> DataFrame:
