@@ -23,23 +23,27 @@ VARIANT_MAP = "map<string,variant>"
 _FALSY_JSON = r'^(null|false|""|-?0+(\.0+)?([eE][+-]?[0-9]+)?)\z'
 
 
+def text_mark(text: Column) -> Column:
+    """A value that only this text has, to follow it in :func:`wrap_and_parse`."""
+    return F.xxhash64(text).cast("string")
+
+
 def wrap_and_parse(text: Column) -> Column:
-    """Parse ``[text]``: the first half of a strict parse (see :func:`unwrap`)."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    """Parse ``[text,"mark"]``: the first half of a strict parse (see :func:`unwrap`)."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), text_mark(text), F.lit('"]')))
 
 
-def unwrap(wrapped: Column) -> Column:
-    """The payload of a :func:`wrap_and_parse` result, or NULL unless it held exactly one value.
+def unwrap(wrapped: Column, mark: Column) -> Column:
+    """The payload of a :func:`wrap_and_parse` result, or NULL unless the text was exactly one value.
 
     Spark's parser rejects malformed text and objects that repeat a member
     name, but stops reading after the first complete value, so
-    ``{"a":1} {"b":2}`` would parse.  Wrapping the text in brackets turns
-    trailing content into a syntax error or a second array element, and both
-    are rejected here.
+    ``{"a":1} {"b":2}`` or ``{"a":1}]`` would parse.  Here the mark must come
+    second: text that ends early, or holds more values, keeps it from there.
     """
     first = F.try_variant_get(wrapped, "$[0]", "variant")
-    second = F.try_variant_get(wrapped, "$[1]", "variant")
-    return F.when(second.isNull(), first)
+    second = F.try_variant_get(wrapped, "$[1]", "string")
+    return F.when(second == mark, first)
 
 
 def parse_strict(text: Column) -> Column:
@@ -49,7 +53,7 @@ def parse_strict(text: Column) -> Column:
     that parse large payloads use :func:`hoursync.sources.feeds.parsed`,
     which materialises the parse in its own projection first.
     """
-    return unwrap(wrap_and_parse(text))
+    return unwrap(wrap_and_parse(text), text_mark(text))
 
 
 def starts_object(text: Column) -> Column:

@@ -29,11 +29,11 @@ def _feeds(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _menu(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feeds.spread(feeds.read_feed(spark, feeds.feed_table_path(tables_dir, MENU)))
+    return feeds.read_feed(spark, feeds.feed_table_path(tables_dir, MENU))
 
 
 def _rule(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feeds.spread(feeds.read_feed(spark, feeds.feed_table_path(tables_dir, RULE)))
+    return feeds.read_feed(spark, feeds.feed_table_path(tables_dir, RULE))
 
 
 def _landing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -303,13 +303,23 @@ def project_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unreadable_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Captures whose payload cannot be read, with the reason."""
-    return feeds.unreadable_payloads(*_feeds(spark, tables_dir))
+    """Write the captures whose payload cannot be read, with the reason, as a side table; return it."""
+    table = VersionedTable(spark, os.path.join(work_root(spark), "unreadable", _scope(tables_dir)))
+    table.replace(feeds.unreadable_payloads(*_feeds(spark, tables_dir)))
+    return table.read()
 
 
 def load_json_feed(spark: SparkSession, tables_dir: str, feed: str = MENU) -> DataFrame:
-    """Landed JSON Lines of one platform loaded as a feed table."""
-    return landing.load_lines(_landing(spark, tables_dir), feed).loaded
+    """Write one platform's landed JSON Lines as a feed table and a quarantine; return the feed table.
+
+    A rerun replaces both tables.
+    """
+    result = landing.load_lines(_landing(spark, tables_dir), feed)
+    folder = os.path.join(work_root(spark), "landed", _scope(tables_dir), feed)
+    VersionedTable(spark, os.path.join(folder, "quarantine")).replace(result.quarantine)
+    loaded = VersionedTable(spark, os.path.join(folder, "feed"))
+    loaded.replace(result.loaded)
+    return loaded.read()
 
 
 def landing_quarantine(spark: SparkSession, tables_dir: str, feed: str = MENU) -> DataFrame:
@@ -342,7 +352,7 @@ def save_hours_report(spark: SparkSession, tables_dir: str, table_path: str | No
     """Write the report to a table that a rerun replaces, and return its contents."""
     path = table_path or os.path.join(work_root(spark), "reports", _scope(tables_dir))
     table = VersionedTable(spark, path)
-    table.replace(hours_report(spark, tables_dir))
+    table.replace(reconcile_windows(spark, tables_dir))
     current = table.read()
     current.createOrReplaceTempView(name)
     return current

@@ -87,8 +87,12 @@ def expand_chunks(df: DataFrame) -> DataFrame:
 
 
 def expand(df: DataFrame, count: str = COUNT) -> DataFrame:
-    """Repeat each compact row as many times as it stands for."""
-    return expand_chunks(chunked(df, count))
+    """Repeat each compact row as many times as it stands for.
+
+    The light chunk rows are rebalanced first, so that one heavily repeated
+    pair is written out by many tasks.
+    """
+    return expand_chunks(chunked(df, count).hint("rebalance"))
 
 
 def align_windows(menu_windows: DataFrame, rule_windows: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ from hoursync.operators.listings import listing_captures
 from hoursync.operators.menus import windows_array
 from hoursync.operators.rules import rule_list
 from hoursync.plans.tables import work_root
-from hoursync.sources.feeds import MENU, PAYLOAD, RULE, parsed
+from hoursync.sources.feeds import MENU, PAYLOAD, RULE, parsed, where_parsed
 
 FOUND = "has_previous"
 CHANGES_SCHEMA = (
@@ -187,7 +187,7 @@ def capture_hours(df: DataFrame, feed: str) -> DataFrame:
     """
     caps = listing_captures(df, feed).withColumn("h", F.xxhash64("response"))
     caps = caps.withColumn("fetched_us", F.unix_micros("fetched_at")).withColumn("loaded_us", F.unix_micros("loaded_at"))
-    p = parsed(caps, *CAPTURE).where(F.col(PAYLOAD).isNotNull())
+    p = where_parsed(parsed(caps, *CAPTURE), F.col(PAYLOAD).isNotNull())
     hours = _menu_hours(F.col(PAYLOAD)) if feed == MENU else _rule_hours(F.col(PAYLOAD))
     return p.select(*CAPTURE, F.array_sort(hours).alias("windows"))
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoursync.functions import labels
+from hoursync.functions.clock import minute_of_day
 from hoursync.operators.align import COUNT, MENU_COLUMNS, RULE_COLUMNS, align_compact, compact, join_condition
 from hoursync.operators.classify import label_compact
 from hoursync.operators.menus import menu_windows
@@ -28,11 +29,17 @@ def overnight_hours_report(menu_feed: DataFrame, rule_feed: DataFrame, tolerance
 
 
 def _ranked(windows: DataFrame, prefix: str) -> DataFrame:
-    """Distinct shifts per key, numbered by open then close time."""
-    c = compact(windows, prefix)
-    key = [F.lower(F.col(f"{prefix}_name")), F.col(f"{prefix}_slug"), F.col(f"{prefix}_day")]
-    order = [F.col(f"{prefix}_open_time").asc_nulls_last(), F.col(f"{prefix}_close_time").asc_nulls_last(), F.col(f"{prefix}_name")]
-    return c.withColumn(f"{prefix}_shift", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
+    """Distinct shifts per key, numbered by open then close time of day.
+
+    Spellings of a name that differ in case share their shifts; the first one
+    in text order is shown.
+    """
+    name, opens, closes = (F.col(f"{prefix}_{c}") for c in ("name", "open_time", "close_time"))
+    key = [F.lower(name), F.col(f"{prefix}_slug"), F.col(f"{prefix}_day")]
+    order = [minute_of_day(opens).asc_nulls_last(), minute_of_day(closes).asc_nulls_last(), opens, closes]
+    same = Window.partitionBy(*key, F.coalesce(minute_of_day(opens).cast("string"), opens), F.coalesce(minute_of_day(closes).cast("string"), closes))
+    c = compact(windows, prefix).withColumn("_first", F.row_number().over(same.orderBy(name, opens, closes)))
+    return c.where("_first = 1").drop("_first").withColumn(f"{prefix}_shift", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
 
 
 def shift_paired_report(menu_feed: DataFrame, rule_feed: DataFrame, tolerance: int = labels.DEFAULT_TOLERANCE) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, VariantType
 
-from hoursync.functions.json import starts_object, unwrap, wrap_and_parse
+from hoursync.functions.json import starts_object, text_mark, unwrap, wrap_and_parse
 
 MENU = "menu"
 RULE = "rule"
@@ -36,24 +36,11 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*FEED_COLUMNS)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over every core when the scan yields fewer splits than cores.
-
-    A feed stored as a few large unsplittable files (one Parquet row group
-    each) would otherwise be parsed by a handful of tasks.  Large inputs are
-    read as many splits and pass through untouched, without a shuffle.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def read_feeds(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The menu feed and the rule feed of a folder of tables, spread for parsing."""
+    """The menu feed and the rule feed of a folder of tables."""
     return (
-        spread(read_feed(spark, feed_table_path(tables_dir, MENU))),
-        spread(read_feed(spark, feed_table_path(tables_dir, RULE))),
+        read_feed(spark, feed_table_path(tables_dir, MENU)),
+        read_feed(spark, feed_table_path(tables_dir, RULE)),
     )
 
 
@@ -73,8 +60,9 @@ def parsed(df: DataFrame, *keep: str, column: str = "response") -> DataFrame:
         return df.select(*keep, F.col(column).alias(PAYLOAD))
     if not isinstance(data_type, StringType):
         raise TypeError(f"payload column must be string or variant, not {data_type.simpleString()}")
-    wrapped = df.select(*keep, wrap_and_parse(F.col(column)).alias("_wrapped"))
-    return wrapped.select(*keep, unwrap(F.col("_wrapped")).alias(PAYLOAD))
+    text = F.col(column)
+    wrapped = df.select(*keep, wrap_and_parse(text).alias("_wrapped"), text_mark(text).alias("_mark"))
+    return wrapped.select(*keep, unwrap(F.col("_wrapped"), F.col("_mark")).alias(PAYLOAD))
 
 
 def where_parsed(df: DataFrame, condition: Column) -> DataFrame:

@@ -21,7 +21,7 @@ from urllib.parse import urlparse
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoursync.functions.json import is_json_null, is_string, member, starts_object, unwrap, wrap_and_parse
+from hoursync.functions.json import is_json_null, is_string, member, starts_object, text_mark, unwrap, wrap_and_parse
 from hoursync.sources.feeds import where_parsed
 
 LOADED_COLUMNS = ("file_name", "line_no", "b_name", "vb_name", "response")
@@ -103,8 +103,8 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     """
     keep = ("file_name", "line_no", "line")
     cleaned = lines.select(*keep, clean_text(F.col("line")).alias("text")).where(F.col("text") != F.lit(""))
-    wrapped = cleaned.select(*keep, "text", wrap_and_parse(F.col("text")).alias("_wrapped"))
-    docs = wrapped.select(*keep, F.when(starts_object(F.col("text")), unwrap(F.col("_wrapped"))).alias("doc"))
+    wrapped = cleaned.select(*keep, "text", wrap_and_parse(F.col("text")).alias("_wrapped"), text_mark(F.col("text")).alias("_mark"))
+    docs = wrapped.select(*keep, F.when(starts_object(F.col("text")), unwrap(F.col("_wrapped"), F.col("_mark"))).alias("doc"))
     doc = F.col("doc")
     staged = docs.select(
         *keep, doc.isNotNull().alias("is_object"),
@@ -114,14 +114,14 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     inner_text = F.try_variant_get(r, "$", "string")
     with_inner = staged.select(
         *keep, "is_object", "b", "vb", "resp", is_string(r).alias("resp_is_text"),
-        F.when(is_string(r), wrap_and_parse(inner_text)).alias("_inner"),
+        F.when(is_string(r), wrap_and_parse(inner_text)).alias("_inner"), text_mark(inner_text).alias("_inner_mark"),
     )
-    judged = with_inner.select(*keep, "is_object", "b", "vb", "resp", "resp_is_text", unwrap(F.col("_inner")).alias("inner"))
+    judged = with_inner.select(*keep, "is_object", "b", "vb", "resp", "resp_is_text", unwrap(F.col("_inner"), F.col("_inner_mark")).alias("inner"))
     resp_ok = F.col("resp").isNull() | ~F.col("resp_is_text") | F.col("inner").isNotNull()
     valid = F.col("is_object") & _name_ok(F.col("b")) & _name_ok(F.col("vb")) & resp_ok
     response = (
         F.when(F.col("resp").isNull() | is_json_null(F.col("resp")), F.lit(None).cast("variant"))
-        .when(F.col("resp_is_text"), F.col("inner"))
+        .when(F.col("resp_is_text"), F.when(~is_json_null(F.col("inner")), F.col("inner")))
         .otherwise(F.col("resp"))
     )
     return judged.select(

@@ -82,30 +82,29 @@ def stream_load_landing(
     out_dir: str,
     checkpoint: str,
     files_per_batch: int | None = None,
-    late_after: str = "1 day",
 ) -> tuple[DataFrame, DataFrame]:
     """Load landed JSON Lines continuously; returns the loaded rows and the quarantine.
 
-    Copies of a file that landed twice carry the same lines with the same
-    ``landed_at``; they are dropped by streaming de-duplication on
-    (file_name, line_no, landed_at), whose state is released once the
-    watermark passes ``late_after``.
+    A line is known by (file_name, line_no).  Each batch leaves out the lines
+    that earlier batches wrote, so a file that lands again, at whatever time,
+    is loaded once, and a late file is loaded like any other.
     """
     lines = read_stream(spark, landing_dir, LANDING_SCHEMA, files_per_batch)
-    mine = lines.where(F.substring_index("file_name", "/", 1) == F.lit(feed))
-    fresh = mine.withWatermark("landed_at", late_after).dropDuplicates(["file_name", "line_no", "landed_at"])
     loaded_path = os.path.join(out_dir, "loaded")
     quarantine_path = os.path.join(out_dir, "quarantine")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        judged = judge_lines(distinct_lines(batch, feed)).persist()
+        key = ["file_name", "line_no"]
+        stored = [_read_batches(spark, p, "file_name string, line_no bigint") for p in (loaded_path, quarantine_path)]
+        known = stored[0].union(stored[1]).where(F.col(BATCH) != batch_id).select(*key)
+        judged = judge_lines(distinct_lines(batch, feed).join(known, key, "left_anti")).persist()
         try:
             write_batch(judged.where("valid").select(*LOADED_COLUMNS), loaded_path, batch_id)
             write_batch(judged.where(~F.col("valid")).select("file_name", "line_no", "line"), quarantine_path, batch_id)
         finally:
             judged.unpersist()
 
-    _run(fresh, handle, checkpoint)
+    _run(lines, handle, checkpoint)
     loaded = _read_partitioned(spark, loaded_path, "file_name string, line_no bigint, b_name string, vb_name string, response variant")
     quarantine = _read_partitioned(spark, quarantine_path, "file_name string, line_no bigint, line string")
     return loaded, quarantine

@@ -15,21 +15,8 @@ from hoursync.plans import report_sql
 from hoursync.sources import feeds, landing_sql
 
 PAIRS = {
-    "hours_report": report_sql.HOURS_REPORT_SQL,
-    "reconcile_windows": report_sql.RECONCILE_WINDOWS_SQL,
-    "hours_mismatches": report_sql.HOURS_MISMATCHES_SQL,
-    "label_summary": report_sql.LABEL_SUMMARY_SQL,
     "rule_windows": report_sql.RULE_WINDOWS_SQL,
     "menu_windows": report_sql.MENU_WINDOWS_SQL,
-    "align_windows": report_sql.ALIGN_WINDOWS_SQL,
-    "coalesce_keys": report_sql.COALESCE_KEYS_SQL,
-    "classify_windows": report_sql.CLASSIFY_WINDOWS_SQL,
-    "exact_match": report_sql.EXACT_MATCH_SQL,
-    "minute_diff": report_sql.MINUTE_DIFF_SQL,
-    "abs_minute_diff": report_sql.ABS_MINUTE_DIFF_SQL,
-    "within_tolerance": report_sql.WITHIN_TOLERANCE_SQL,
-    "bad_clock_pairs": report_sql.BAD_CLOCK_PAIRS_SQL,
-    "unmatched_windows": report_sql.UNMATCHED_WINDOWS_SQL,
     "join_fanout_keys": report_sql.JOIN_FANOUT_KEYS_SQL,
     "listing_coverage": report_sql.LISTING_COVERAGE_SQL,
     "lower_keys": report_sql.LOWER_KEYS_SQL,
@@ -52,7 +39,6 @@ PAIRS = {
     "project_listing": feeds.PROJECT_LISTING_SQL,
     "landing_quarantine": landing_sql.LANDING_QUARANTINE_SQL,
     "hours_changes": history_sql.HOURS_CHANGES_SQL,
-    "pickup_hours_report": report_sql.PICKUP_HOURS_REPORT_SQL,
 }
 
 

@@ -115,3 +115,25 @@ def test_stream_hours_changes_splits_pairs_for_late_captures(spark, scratch):
         (T + timedelta(days=1), T, "added"),
         (T + timedelta(days=1), T, "removed"),
     ]
+
+
+def test_stream_loader_takes_late_files_and_files_that_land_again(spark, scratch):
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+
+    def land(name, file_name, days, lines):
+        rows = [(file_name, n, line, T + timedelta(days=days)) for n, line in enumerate(lines, 1)]
+        _drop(spark.createDataFrame(rows, streams.LANDING_SCHEMA), src, name)
+
+    def run():
+        return streams.stream_load_landing(spark, _files(src), "menu", os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
+
+    good = json.dumps({"b_name": "k", "vb_name": "B", "response": {}})
+    land("f1", "menu/new.jsonl", 30, [good])
+    run()
+    land("f2", "menu/late.jsonl", 0, [good, "broken"])
+    land("f3", "menu/new.jsonl", 31, [good])
+    for _ in range(2):
+        loaded, quarantine = run()
+        assert sorted((r.file_name, r.line_no) for r in loaded.collect()) == [("menu/late.jsonl", 1), ("menu/new.jsonl", 1)]
+        assert [(r.file_name, r.line_no) for r in quarantine.collect()] == [("menu/late.jsonl", 2)]

@@ -48,3 +48,16 @@ def test_pickup_report_reads_the_pickup_catalog(spark):
     pickup = {(r.rule_slug, r.rule_open_time, r.is_out_of_range) for r in report.hours_report(menu, rule_feed, catalog="STANDARD_PICKUP").collect()}
     assert delivery == {("k", "10:00", "In Range"), ("j", "10:00", "Unknown")}
     assert pickup == {("k", "11:00", "Out of Range")}
+
+
+def test_shifts_pair_by_time_of_day_whatever_the_spelling(spark):
+    menu = feed(spark, [
+        ("k", "Taco", menu_payload([block("9:00", "14:00"), block("17:00", "22:00")])),
+        ("k", "TACO", menu_payload([block("09:00", "14:00"), block("17:00", "22:00")])),
+    ])
+    rule_feed = feed(spark, [("k", "taco", rule_payload([
+        rule(("MONDAY",), "09:01:00.000", "14:00:00.000"),
+        rule(("MONDAY",), "17:00:00.000", "22:00:00.000"),
+    ]))])
+    rows = variants.shift_paired_report(menu, rule_feed).collect()
+    assert Counter((r.rule_open_time, r.menu_close_time) for r in rows) == Counter({("09:01", "14:00"): 1, ("17:00", "22:00"): 1})
