@@ -102,9 +102,11 @@ class BenchmarkIndex:
             return best
         hits = self.contains(shingles)
         for at in range(0, len(shingles), STRETCH):
-            part = slice(at, at + STRETCH + self.longest)
-            if hits[part].any():
-                self._search_stretch(shingles[part], hits[part], at, best)
+            near = np.flatnonzero(hits[at : at + STRETCH + self.longest])
+            if len(near):
+                # Windows with a shingle of the benchmark lie within an item's length of one.
+                first, last = max(0, at + int(near[0]) - self.longest + 1), at + int(near[-1]) + self.longest
+                self._search_stretch(shingles[first:last], hits[first:last], first, best)
         return best
 
     def _search_stretch(self, shingles: np.ndarray, hits: np.ndarray, at: int, best: dict) -> None:
