@@ -123,9 +123,9 @@ def line_report(docs: DataFrame, edits: int = EDITS, least_length: int = LEAST_L
 def without_repeated_lines(docs: DataFrame, edits: int = EDITS, least_length: int = LEAST_LENGTH) -> DataFrame:
     """``docs`` with every repeated line cut from its text; all columns stay.
 
-    Documents that have no line of ``least_length`` left after a cut are
-    removed: all that they said was said before.  Texts without repeated lines,
-    NULL and blank ones included, pass unchanged.
+    Documents that have only blank lines left after a cut are removed: all that
+    they said was said before.  Texts without repeated lines, NULL and blank
+    ones included, pass unchanged.
     """
     numbers = repeated_lines(docs, edits, least_length).groupBy(F.col("doc_id").alias("_doc_id")).agg(
         F.collect_set("line_no").alias("_repeated")
@@ -134,6 +134,6 @@ def without_repeated_lines(docs: DataFrame, edits: int = EDITS, least_length: in
     joined = docs.join(repeated, docs["doc_id"] == repeated["_doc_id"], "left")
     left = F.filter(F.split(docs["text"], "\n"), lambda _, i: ~F.array_contains("_repeated", i))
     text = F.when(F.col("_repeated").isNull(), docs["text"]).otherwise(F.array_join(left, "\n"))
-    own = F.exists(left, lambda line: (F.length(line) >= least_length) & line.rlike(NOT_BLANK))
+    own = F.exists(left, lambda line: line.rlike(NOT_BLANK))
     emptied = F.col("_repeated").isNotNull() & ~own
     return joined.where(~emptied).select(*(text.alias(c) if c == "text" else docs[c] for c in docs.columns))
