@@ -18,12 +18,12 @@ from hoursync.llm.common import NOT_BLANK, components, small_side, staged
 
 #: Insertions, deletions and replacements up to which two lines count as one.
 EDITS = 2
-#: Shorter lines are too easily alike and always stay.
+#: Shorter lines are too easily alike: they only repeat a line that equals them.
 LEAST_LENGTH = 24
 
 
-def _lines(docs: DataFrame, least_length: int) -> DataFrame:
-    """doc_id, line_no, line and its id for every line long enough to be compared."""
+def _lines(docs: DataFrame, least_length: int = 0) -> DataFrame:
+    """doc_id, line_no, line and its id for every line of that length that isn't blank."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     long_enough = lines.where((F.length("line") >= least_length) & F.col("line").rlike(NOT_BLANK))
     return long_enough.withColumn("line_id", F.xxhash64("line"))
@@ -86,13 +86,13 @@ def similar_lines(docs: DataFrame, edits: int = EDITS, least_length: int = LEAST
 def repeated_lines(docs: DataFrame, edits: int = EDITS, least_length: int = LEAST_LENGTH) -> DataFrame:
     """Every line that repeats an earlier one: doc_id, line_no and the class_id that they share.
 
-    Lines within ``edits`` edits are in one class, and so is what they connect.
-    The first line of a class, by doc_id and then line number (from 0), is not
-    listed.  Lines shorter than ``least_length`` and blank ones are in no class,
-    nor are those of rows without a doc_id.
+    Equal lines are in one class.  So are lines of ``least_length`` or more
+    within ``edits`` edits, and what they connect.  The first line of a class, by
+    doc_id and then line number (from 0), is not listed.  Blank lines are in no
+    class, nor are those of rows without a doc_id.
     """
     classes = staged(components(similar_lines(docs, edits, least_length)))
-    lines = _lines(docs, least_length).where("doc_id IS NOT NULL").select("doc_id", "line_no", "line_id")
+    lines = _lines(docs).where("doc_id IS NOT NULL").select("doc_id", "line_no", "line_id")
     placed = staged(
         lines.join(small_side(classes.withColumnRenamed("node", "line_id")), "line_id", "left").select(
             "doc_id", "line_no", F.coalesce("component", "line_id").alias("class_id")

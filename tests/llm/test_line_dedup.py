@@ -11,3 +11,12 @@ def test_documents_with_short_lines_of_their_own_stay(spark):
     docs = spark.createDataFrame([(1, LONG), (2, f"{LONG}\nmilk\n\n春眠"), (3, f"{LONG}\n \t")], "doc_id long, text string")
     kept = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()}
     assert kept == {1: LONG, 2: "milk\n\n春眠"}
+
+
+def test_short_lines_repeat_only_equal_ones(spark):
+    rows = [(1, "Read more\none\n\n"), (2, "Read more\nRead mere\n\ntwo"), (3, "Read more")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    report = {r.doc_id: r.repeated_lines for r in line_dedup.line_report(docs).collect()}
+    assert report == {1: [], 2: [0], 3: [0]}
+    kept = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()}
+    assert kept == {1: rows[0][1], 2: "Read mere\n\ntwo"}
