@@ -1,10 +1,14 @@
 """Finds documents that contain items of a benchmark, word for word or nearly so.
 
 Every window of a document as long as an item gets a 64-bit SimHash of its
-weighted five-word shingles.  Fingerprints are cut into one block more than
-the bits in which they may differ, so any two within that radius agree in a
-block, and a table for each block finds all of them.  Windows found are then
-compared by exact weighted similarity of their shingle sets.
+five-word shingles.  Fingerprints are cut into one block more than the bits in
+which they may differ, so any two within that radius agree in a block, and a
+table for each block finds all of them.  Windows found are then compared by
+exact similarity of their shingle sets.
+
+That is done twice: with all shingles alike, and with those that several items
+share weighing less, so that an item is also found by what only it says.
+Either similarity is enough.  Weights are counted over the whole benchmark.
 
 Windows without any shingle of the benchmark have a similarity of zero and are
 passed over.  A document is read in stretches, so memory doesn't grow with it.
@@ -19,6 +23,7 @@ from itertools import batched
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hoursync.llm.shingles import PUNCTUATION, shingle_hashes, word_hashes
 
@@ -37,49 +42,64 @@ _BITS = np.arange(64, dtype=np.uint64)
 
 
 class BenchmarkIndex:
-    """Fingerprints and shingle sets of a bounded number of items, by their length."""
+    """Fingerprints and shingle sets of a bounded number of items, by their length.
+
+    ``shared`` has the sorted shingles that several items of the whole benchmark
+    hold, and ``holders`` how many do.
+    """
 
-    def __init__(self, items: list[tuple[int, str | None]]):
+    def __init__(self, items: list[tuple[int, str | None]], shared: np.ndarray, holders: np.ndarray):
+        self.shared, self.weight = shared, 1.0 / holders
         hashed = [(i, shingle_hashes(word_hashes(text, PUNCTUATION), WORDS)) for i, text in items]
         hashed = [(i, h) for i, h in hashed if len(h)]
         distinct = [np.unique(h) for _, h in hashed]
-        self.known, found = np.unique(np.concatenate([*distinct, np.zeros(0, np.uint64)]), return_counts=True)
-        self.weight = 1.0 / found
+        self.known = np.unique(np.concatenate([*distinct, np.zeros(0, np.uint64)]))
         self.maybe = np.zeros(1 << 20, dtype=bool)
         self.maybe[self.known >> np.uint64(44)] = True
         self.by_length: dict[int, tuple] = {}
         for length in sorted({len(h) for _, h in hashed}):
             own = [(i, h) for i, h in hashed if len(h) == length]
-            prints = np.concatenate([self.fingerprints(h, length) for _, h in own])
-            blocks = self.blocks(prints)
-            table = np.stack([blocks[:, b, None] == np.arange(1 << BLOCK_BITS) for b in range(RADIUS + 1)])
-            self.by_length[length] = (own, prints, table.transpose(0, 2, 1))
+            weights = [self.weights(h) for _, h in own]
+            plain = self.table([self.fingerprint(h, np.ones(length)) for _, h in own])
+            weighted = self.table([self.fingerprint(h, w) for (_, h), w in zip(own, weights, strict=True)])
+            self.by_length[length] = (own, plain, weighted, any((w < 1).any() for w in weights))
         self.longest = max(self.by_length, default=0)
 
     def weights(self, shingles: np.ndarray) -> np.ndarray:
         """One over the number of items with the shingle; 1 for shingles of no item."""
-        if not len(self.known):
+        if not len(self.shared):
             return np.ones(len(shingles))
-        at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
-        return np.where(self.known[at] == shingles, self.weight[at], 1.0)
+        at = np.minimum(np.searchsorted(self.shared, shingles), len(self.shared) - 1)
+        return np.where(self.shared[at] == shingles, self.weight[at], 1.0)
 
     def contains(self, shingles: np.ndarray) -> np.ndarray:
         """Which of the shingles occur in any item."""
         out = self.maybe[shingles >> np.uint64(44)]
-        out[out] = np.isin(shingles[out], self.known)
+        likely = shingles[out]
+        out[out] = self.known[np.minimum(np.searchsorted(self.known, likely), len(self.known) - 1)] == likely
         return out
 
-    def fingerprints(self, shingles: np.ndarray, length: int, starts: np.ndarray | None = None) -> np.ndarray:
-        """SimHashes of the windows of ``length`` shingles, from differences of one running sum."""
-        starts = np.arange(len(shingles) - length + 1) if starts is None else starts
-        return self.of_sums(self.sums(shingles), length, starts)
+    @classmethod
+    def fingerprint(cls, shingles: np.ndarray, weights: np.ndarray) -> int:
+        """The SimHash of all the shingles."""
+        return cls.of_sums(cls.sums(shingles, weights), len(shingles), np.zeros(1, np.int64))[0]
 
-    def sums(self, shingles: np.ndarray) -> np.ndarray:
+    @classmethod
+    def table(cls, prints: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """The fingerprints, and for each block and value which of them have it."""
+        prints = np.array(prints, dtype=np.uint64)
+        blocks = cls.blocks(prints)
+        has = np.stack([blocks[:, b, None] == np.arange(1 << BLOCK_BITS) for b in range(RADIUS + 1)])
+        return prints, has.transpose(0, 2, 1)
+
+    @staticmethod
+    def sums(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
         signs = ((shingles[:, None] >> _BITS) & np.uint64(1)).astype(np.float64) * 2 - 1
-        return np.concatenate([np.zeros((1, 64)), np.cumsum(signs * self.weights(shingles)[:, None], axis=0)])
+        return np.concatenate([np.zeros((1, 64)), np.cumsum(signs * weights[:, None], axis=0)])
 
     @staticmethod
     def of_sums(sums: np.ndarray, length: int, starts: np.ndarray) -> np.ndarray:
+        """SimHashes of the windows of ``length`` shingles, from differences of one running sum."""
         above = (sums[starts + length] - sums[starts]) > 1e-9
         return np.packbits(above, axis=1, bitorder="little").view("<u8")[:, 0]
 
@@ -89,10 +109,12 @@ class BenchmarkIndex:
         return ((prints[:, None] >> shifts) & np.uint64((1 << BLOCK_BITS) - 1)).astype(np.int64)
 
     def similarity(self, a: np.ndarray, b: np.ndarray) -> float:
-        """Weighted Jaccard similarity of two shingle sets."""
+        """Jaccard similarity of two shingle sets, plain or weighted, whichever is greater."""
         a, b = np.unique(a), np.unique(b)
-        shared = self.weights(np.intersect1d(a, b, assume_unique=True)).sum()
-        return float(shared / (self.weights(a).sum() + self.weights(b).sum() - shared))
+        both = np.intersect1d(a, b, assume_unique=True)
+        weight = self.weights(both).sum()
+        weighted = weight / (self.weights(a).sum() + self.weights(b).sum() - weight)
+        return float(max(weighted, len(both) / (len(a) + len(b) - len(both))))
 
     def search(self, text: str | None) -> dict[int, tuple[float, int, int]]:
         """The items in a text: {item_id: (similarity, first word, words)}, the best window of each."""
@@ -111,25 +133,52 @@ class BenchmarkIndex:
 
     def _search_stretch(self, shingles: np.ndarray, hits: np.ndarray, at: int, best: dict) -> None:
         near = np.concatenate([[0], np.cumsum(hits)])
-        sums = self.sums(shingles)
-        for length, (own, prints, table) in self.by_length.items():
+        weights = self.weights(shingles)
+        light = np.concatenate([[0], np.cumsum(weights < 1)])
+        plain_sums = self.sums(shingles, np.ones(len(shingles)))
+        weighted_sums = self.sums(shingles, weights) if light[-1] else plain_sums
+        for length, (own, plain, weighted, shares) in self.by_length.items():
             size = min(length, len(shingles))
             if size < SIMILARITY * length / 2:
                 continue
             starts = np.flatnonzero(near[size:] > near[: len(near) - size])
-            windows = self.of_sums(sums, size, starts)
-            blocks = self.blocks(windows)
-            found = np.zeros((len(starts), len(own)), dtype=bool)
-            for b in range(RADIUS + 1):
-                found |= table[b, blocks[:, b]]
-            window, item = np.nonzero(found)
-            close = np.bitwise_count(windows[window] ^ prints[item]) <= RADIUS
-            for w, i in zip(window[close].tolist(), item[close].tolist(), strict=True):
-                start, (item_id, theirs) = int(starts[w]), own[i]
+            met = self._close(self.of_sums(plain_sums, size, starts), starts, *plain)
+            # Without shared shingles on either side, both fingerprints are the same.
+            other = starts if shares else starts[light[starts + size] > light[starts]]
+            if len(other):
+                met |= self._close(self.of_sums(weighted_sums, size, other), other, *weighted)
+            for start, i in sorted(met):
+                item_id, theirs = own[i]
                 alike = self.similarity(shingles[start : start + size], theirs)
                 if alike >= SIMILARITY and alike > best.get(item_id, (0.0,))[0]:
                     best[item_id] = (alike, at + start, size + WORDS - 1)
 
+    def _close(self, windows: np.ndarray, starts: np.ndarray, prints: np.ndarray, has: np.ndarray) -> set[tuple[int, int]]:
+        """(start, item) of all windows whose fingerprints are within the radius of an item's."""
+        blocks = self.blocks(windows)
+        found = np.zeros((len(windows), len(prints)), dtype=bool)
+        for b in range(RADIUS + 1):
+            found |= has[b, blocks[:, b]]
+        window, item = np.nonzero(found)
+        close = np.bitwise_count(windows[window] ^ prints[item]) <= RADIUS
+        return set(zip(starts[window[close]].tolist(), item[close].tolist(), strict=True))
+
+
+def shared_shingles(items: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted shingles that several of the items hold, and how many do."""
+
+    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for text in batch["text"]:
+                found = np.unique(shingle_hashes(word_hashes(text, PUNCTUATION), WORDS))
+                yield pd.DataFrame({"shingle": found.view(np.int64)})
+
+    held = items.select("text").mapInPandas(hashed, "shingle long").groupBy("shingle").agg(F.count("*").alias("holders"))
+    rows = held.where("holders > 1").toPandas()
+    shingles = rows["shingle"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(shingles)
+    return shingles[order], rows["holders"].to_numpy(np.int64)[order]
+
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each document and benchmark item that it contains.
@@ -139,14 +188,15 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     on either side, match nothing; equal rows of ``docs`` each give their rows.
     The benchmark is searched for in blocks of ``ITEMS`` items, one pass each.
     """
-    rows = benchmark.select("item_id", "text").where("item_id IS NOT NULL").distinct().toLocalIterator()
-    found = [_search(docs, [tuple(r) for r in block]) for block in batched(rows, ITEMS)]
-    return reduce(DataFrame.union, found or [_search(docs, [])])
+    items = benchmark.select("item_id", "text").where("item_id IS NOT NULL").distinct()
+    shared = shared_shingles(items)
+    found = [_search(docs, [tuple(r) for r in block], shared) for block in batched(items.toLocalIterator(), ITEMS)]
+    return reduce(DataFrame.union, found or [_search(docs, [], shared)])
 
 
-def _search(docs: DataFrame, items: list[tuple[int, str | None]]) -> DataFrame:
+def _search(docs: DataFrame, items: list[tuple[int, str | None]], shared: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index = BenchmarkIndex(items)
+        index = BenchmarkIndex(items, *shared)
         for batch in batches:
             rows = [
                 (doc_id, item_id, *match)
