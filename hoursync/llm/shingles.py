@@ -39,7 +39,7 @@ def word_hashes(text: str | None, breaks: np.ndarray = SPACES) -> np.ndarray:
         return np.zeros(0, dtype=np.uint64)
     lengths = ends - starts
     place = np.arange(len(raw), dtype=np.int64)
-    place -= np.repeat(np.r_[0, starts[1:]], np.diff(np.r_[0, starts[1:], len(raw)]))
+    place -= np.repeat(starts, np.diff(np.r_[0, starts[1:], len(raw)]))
     powers = np.multiply.accumulate(np.full(int(lengths.max()) + 1, _FACTOR, dtype=np.uint64))
     weight = powers[np.clip(place, 0, len(powers) - 1)]
     sums = np.r_[np.uint64(0), np.add.accumulate(_LETTER[_LOWER[raw]] * weight)]
