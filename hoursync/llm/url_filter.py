@@ -22,7 +22,7 @@ RULES: Rules = (("block", "net/"), ("allow", "example.net/en/"), ("block", "exam
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 CANONICAL = r"""(?i)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
-REFRESH = r"""(?i)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\bcontent\s*=\s*["']?[^"'>]*?url\s*=\s*([^"'\s>]+)"""
+REFRESH = r"""(?i)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\bcontent\s*=\s*["']?[^"'>]*?url\s*=\s*["']?([^"'\s>]+)"""
 
 
 def host_of(url: Column) -> Column:
@@ -45,9 +45,51 @@ def rule_for(host: Column, path: Column, rules: Rules) -> Column:
     return out
 
 
+def site_of(url: Column) -> Column:
+    """Scheme and host as they are written; empty without ``://``."""
+    return F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
+
+
+def _without_dots(path: Column) -> Column:
+    """A path that starts with ``/``, its ``.`` and ``..`` segments followed."""
+    parts = F.split(path, "/")
+    up = lambda kept: F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))
+    kept = F.aggregate(
+        parts,
+        F.array().cast("array<string>"),
+        lambda kept, part: F.when(part == "..", up(kept)).when(part == ".", kept).otherwise(F.array_append(kept, part)),
+    )
+    # A path that ends in such a segment names a folder.
+    return F.concat(F.array_join(kept, "/"), F.when(F.element_at(parts, -1).isin(".", ".."), "/").otherwise(""))
+
+
+def resolved(address: Column, url: Column) -> Column:
+    """The whole address that ``address`` stands for on the page at ``url``; NULL if it isn't a web address."""
+    site, path = site_of(url), path_of(url)
+    path = F.when(path == "", "/").otherwise(path)
+    whole = (
+        F.when(address.rlike("(?i)^https?://"), address)
+        .when(address.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), None)
+        .when(address.startswith("//"), F.concat(F.regexp_extract(url, "(?s)^(.*?:)//", 1), address))
+        .when(address.startswith("/"), F.concat(site, address))
+        .when(address.startswith("#"), url)
+        .when(address.startswith("?"), F.concat(site, path, address))
+        .otherwise(F.concat(site, F.regexp_extract(path, "(?s)^(.*/)", 1), address))
+    )
+    full_path = path_of(whole)
+    after = F.substring(whole, F.length(site_of(whole)) + F.length(full_path) + 1, F.length(whole))
+    dotted = full_path.rlike(r"/\.\.?(/|$)")
+    return F.when(dotted, F.concat(site_of(whole), _without_dots(full_path), after)).otherwise(whole)
+
+
 def plain_address(url: Column) -> Column:
-    """The address without its fragment, which is never sent, and without campaign parameters."""
-    bare = F.regexp_replace(url, r"(?s)#.*$", "")
+    """The address without its fragment, which is never sent, and without campaign parameters.
+
+    Scheme and host are in lower case, as they are the same in any.
+    """
+    site = site_of(url)
+    bare = F.concat(F.translate(site, UPPER, LOWER), F.substring(url, F.length(site) + 1, F.length(url)))
+    bare = F.regexp_replace(bare, r"(?s)#.*$", "")
     bare = F.regexp_replace(bare, r"(?<=[?&])utm_[^&]*(&|$)", "")
     return F.regexp_replace(bare, r"[?&]$", "")
 
@@ -55,17 +97,14 @@ def plain_address(url: Column) -> Column:
 def alias_links(pages: DataFrame) -> DataFrame:
     """(url, alias) for every redirect, canonical address and plain address of a page.
 
-    An alias that starts with ``/`` is on the page's own host; other relative
-    ones are passed over.
+    Relative addresses are taken from the page's own.
     """
     url = F.col("url")
-    site = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
     named = F.array(*(F.regexp_extract("html", pattern, 1) for pattern in (CANONICAL, REFRESH)))
-    whole = F.transform(
-        F.filter(F.coalesce(named, F.array().cast("array<string>")), lambda a: a.rlike(r"^(https?:/)?/[^/]|^https?://")),
-        lambda a: plain_address(F.when(a.startswith("/"), F.concat(site, a)).otherwise(a)),
-    )
-    return pages.where(url.contains("://")).select("url", F.explode(F.array_append(whole, plain_address(url))).alias("alias"))
+    given = F.filter(F.coalesce(named, F.array().cast("array<string>")), lambda a: a != "")
+    whole = F.transform(given, lambda a: plain_address(resolved(F.regexp_replace(a, "(?i)&(amp|#38|#x26);", "&"), url)))
+    aliases = F.explode(F.array_append(whole, plain_address(url))).alias("alias")
+    return pages.where(url.contains("://")).select("url", aliases).where("alias IS NOT NULL")
 
 
 def judged_pages(pages: DataFrame, rules: Rules = RULES) -> DataFrame:
