@@ -29,7 +29,8 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies stays."""
+    """One document of each group of near copies stays, in one row."""
+    docs = near_dedup.single_rows(docs)
     return without(docs, near_dedup.near_duplicates(docs).where("NOT kept"))
 
 
