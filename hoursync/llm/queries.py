@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hoursync.llm import (
     decontamination,
+    embedding_dedup,
     language_id,
     line_dedup,
     near_dedup,
@@ -98,6 +99,11 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_dedup.near_duplicates(_table(spark, sf_dir, "documents"), words=2)
 
 
+def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector's links to near-equal ones and the group that they form."""
+    return embedding_dedup.near_duplicate_vectors(_table(spark, sf_dir, "embeddings"))
+
+
 def repeated_document_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The lines of every document that repeat an earlier line of the corpus, with the class they share."""
     return line_dedup.line_report(_table(spark, sf_dir, "documents"))
