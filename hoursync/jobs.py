@@ -10,17 +10,18 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoursync.functions.clock import cut_clock, minute_of_day
-from hoursync.operators import align, classify, coverage, menus, rules
+from hoursync.operators import align, classify, coverage, menus, mismatches, rules, weeks
 from hoursync.operators import history
 from hoursync.operators import listings as listing_ops
 from hoursync.plans import report, variants
 from hoursync.plans.tables import VersionedTable, work_root
-from hoursync.sources import feeds, landing
+from hoursync.sources import feeds, landing, shapes
 from hoursync.sources.feeds import MENU, RULE
 
 
@@ -309,6 +310,12 @@ def unreadable_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read()
 
 
+def payload_shape_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The members and value types in each platform's payloads, and when they were seen."""
+    menu, rule = _feeds(spark, tables_dir)
+    return shapes.payload_shapes(menu, MENU).unionByName(shapes.payload_shapes(rule, RULE))
+
+
 def load_json_feed(spark: SparkSession, tables_dir: str, feed: str = MENU) -> DataFrame:
     """Write one platform's landed JSON Lines as a feed table and a quarantine; return the feed table.
 
@@ -348,6 +355,38 @@ def hours_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.hours_changes(*_feeds(spark, tables_dir))
 
 
+def open_time_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When in the week a listing takes orders on one platform only."""
+    return weeks.latest_time_gaps(*_feeds(spark, tables_dir))
+
+
+def brand_schedule_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings whose week strays from what is usual for their brand on the same platform."""
+    menu, rule = _feeds(spark, tables_dir)
+    return weeks.brand_outliers(menu, MENU).unionByName(weeks.brand_outliers(rule, RULE))
+
+
+def mismatch_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Since when, and for how long, the platforms have disagreed about a listing's weekday."""
+    return mismatches.mismatch_durations(*_feeds(spark, tables_dir))
+
+
+def rule_hours_corrections(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The schedule rules that would bring the rule platform in line, where the two disagree.
+
+    Writes them to ``corrected_rules`` in ``out_dir``, and the payloads that hold
+    them as JSON Lines to ``landing/rule``, from which they load like any landed
+    listings.  Neither folder may exist yet.
+    """
+    menu, rule = _feeds(spark, tables_dir)
+    folder = out_dir or os.path.join(work_root(spark), "corrections", uuid.uuid4().hex)
+    path = os.path.join(folder, "corrected_rules")
+    mismatches.corrected_rules(menu, rule).write.parquet(path)
+    rules_found = spark.read.parquet(path)
+    mismatches.as_json_lines(mismatches.corrected_captures(rule, rules_found)).write.text(os.path.join(folder, "landing", RULE))
+    return rules_found
+
+
 def save_hours_report(spark: SparkSession, tables_dir: str, table_path: str | None = None, name: str = "hours_report") -> DataFrame:
     """Write the report to a table that a rerun replaces, and return its contents."""
     path = table_path or os.path.join(work_root(spark), "reports", _scope(tables_dir))
