@@ -20,7 +20,7 @@ VARIANT_MAP = "map<string,variant>"
 
 # JSON texts (as printed by to_json) that JavaScript treats as false: null,
 # false, the empty string and every spelling of the number zero.
-_FALSY_JSON = r'^(null|false|""|-?0+(\.0+)?([eE][+-]?[0-9]+)?)\z'
+FALSY_JSON = r'^(null|false|""|-?0+(\.0+)?([eE][+-]?[0-9]+)?)\z'
 
 
 def text_mark(text: Column) -> Column:
@@ -111,7 +111,7 @@ def truthy(x: Column) -> Column:
     everything else is true, including ``"0"``, ``"false"``, ``[]`` and ``{}``.
     """
     j = F.to_json(x)
-    return F.coalesce(~j.rlike(_FALSY_JSON), F.lit(False))
+    return F.coalesce(~j.rlike(FALSY_JSON), F.lit(False))
 
 
 def is_string(x: Column) -> Column:

@@ -11,17 +11,18 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoursync.functions.clock import cut_clock, minute_of_day
-from hoursync.operators import align, classify, coverage, menus, mismatches, rules, weeks
+from hoursync.operators import align, classify, coverage, links, menus, mismatches, planned_hours, rules, weeks
 from hoursync.operators import history
 from hoursync.operators import listings as listing_ops
 from hoursync.plans import report, variants
 from hoursync.plans.tables import VersionedTable, work_root
-from hoursync.sources import feeds, landing, shapes
+from hoursync.sources import feeds, landing, shapes, sql_tables
 from hoursync.sources.feeds import MENU, RULE
 
 
@@ -319,14 +320,26 @@ def payload_shape_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_json_feed(spark: SparkSession, tables_dir: str, feed: str = MENU) -> DataFrame:
     """Write one platform's landed JSON Lines as a feed table and a quarantine; return the feed table.
 
-    A rerun replaces both tables.
+    A rerun replaces both.
     """
-    result = landing.load_lines(_landing(spark, tables_dir), feed)
-    folder = os.path.join(work_root(spark), "landed", _scope(tables_dir), feed)
-    VersionedTable(spark, os.path.join(folder, "quarantine")).replace(result.quarantine)
-    loaded = VersionedTable(spark, os.path.join(folder, "feed"))
-    loaded.replace(result.loaded)
-    return loaded.read()
+    return _store_landed(spark, tables_dir, feed)[0].loaded
+
+
+def _store_landed(spark: SparkSession, tables_dir: str, feed: str) -> tuple[landing.LoadResult, str]:
+    table = VersionedTable(spark, os.path.join(work_root(spark), "landed", _scope(tables_dir), feed))
+    return landing.store_lines(_landing(spark, tables_dir), feed, table)
+
+
+def sql_landed_hours(spark: SparkSession, tables_dir: str, menu_table: str = "landed_menu", rule_table: str = "landed_rule") -> DataFrame:
+    """Leave both platforms' landed listings as SQL tables, with the SQL function ``regular_hours``.
+
+    Returns what a SQL statement with that function gives for the menu table:
+    one row per opening window.  A rerun replaces the tables' contents.
+    """
+    for feed, name in ((MENU, menu_table), (RULE, rule_table)):
+        sql_tables.publish(spark, name, _store_landed(spark, tables_dir, feed)[1])
+    spark.sql(sql_tables.regular_hours_sql())
+    return sql_tables.landed_hours(spark, menu_table)
 
 
 def landing_quarantine(spark: SparkSession, tables_dir: str, feed: str = MENU) -> DataFrame:
@@ -350,6 +363,26 @@ def current_hours_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listing_ops.current_hours_report(menu, rule)
 
 
+def _sweeps(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The captures of both platforms taken just before a week with holidays."""
+    return tuple(feeds.read_feed(spark, os.path.join(tables_dir, f"{feed}_sweep.parquet")) for feed in (MENU, RULE))
+
+
+def schedule_overrides_report(spark: SparkSession, tables_dir: str, week: date = date(2026, 11, 23)) -> DataFrame:
+    """The report for one week, with the rule platform's planned closures and special hours applied."""
+    return planned_hours.schedule_overrides_report(*_sweeps(spark, tables_dir), week)
+
+
+def timezone_normalised_report(spark: SparkSession, tables_dir: str, day: date = date(2026, 11, 23)) -> DataFrame:
+    """The report with both platforms' clocks in one time zone."""
+    return planned_hours.timezone_normalised_report(*_sweeps(spark, tables_dir), day)
+
+
+def listing_link_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings that fail to pair only because the platforms spell slug or name differently."""
+    return links.listing_link_candidates(*_feeds(spark, tables_dir))
+
+
 def hours_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Windows added or removed at each capture of a listing, against its previous capture."""
     return history.hours_changes(*_feeds(spark, tables_dir))

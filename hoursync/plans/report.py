@@ -9,6 +9,8 @@ report.  No Python runs on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,19 +38,20 @@ def reconcile_windows(menu_feed: DataFrame, rule_feed: DataFrame, tolerance: int
     return expand(reconcile_compact(menu_feed, rule_feed, tolerance)).select(*REPORT_COLUMNS)
 
 
-def sort_report(labelled: DataFrame) -> DataFrame:
+def sort_report(labelled: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Expand labelled compact rows in report order: name, then day, NULLs first.
 
     Strings compare by code point, so names sort case-sensitively and days
     alphabetically.  The sort runs on chunk rows, each standing for up to a few
     thousand equal result rows, and a hash of the row and chunk breaks ties so
     that range partitioning can split a popular name across many tasks.  The
-    rows are expanded after the sort, which keeps them in order.
+    rows are expanded after the sort, which keeps them in order.  ``extra``
+    columns are carried after those of the report.
     """
-    chunks = chunked(labelled.select(*REPORT_COLUMNS, COUNT))
+    chunks = chunked(labelled.select(*REPORT_COLUMNS, *extra, COUNT))
     tiebreak = F.xxhash64(*REPORT_COLUMNS, "_chunk")
     ordered = chunks.orderBy(F.col("virtual_restaurant_name").asc_nulls_first(), F.col("day").asc_nulls_first(), tiebreak)
-    return expand_chunks(ordered).select(*REPORT_COLUMNS)
+    return expand_chunks(ordered).select(*REPORT_COLUMNS, *extra)
 
 
 def hours_report(

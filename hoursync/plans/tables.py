@@ -16,6 +16,7 @@ import re
 import tempfile
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -73,14 +74,14 @@ class VersionedTable:
             return self.read()
         return self.spark.createDataFrame([], schema)
 
-    def replace(self, df: DataFrame) -> str:
-        """Write ``df`` as a new version, then commit it to the log; returns the version."""
+    def replace(self, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        """Write ``df`` as a new version, then commit it to the log; returns the version's folder."""
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
         path = os.path.join(self.root, "versions", version)
-        df.write.parquet(path)
+        df.write.partitionBy(*partition_by).parquet(path)
         entry = self.spark.createDataFrame([(version, path, df.schema.json())], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
-        return version
+        return path
 
 
 BUCKET_LOG_SCHEMA = "bucket int, version string, path string, schema string"

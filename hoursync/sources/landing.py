@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoursync.functions.json import is_json_null, is_string, member, starts_object, text_mark, unwrap, wrap_and_parse
+from hoursync.plans.tables import VersionedTable
 from hoursync.sources.feeds import where_parsed
 
 LOADED_COLUMNS = ("file_name", "line_no", "b_name", "vb_name", "response")
@@ -137,3 +138,17 @@ def load_lines(lines: DataFrame, feed: str) -> LoadResult:
     loaded = where_parsed(judged, F.col("valid")).select(*LOADED_COLUMNS)
     quarantine = where_parsed(judged, ~F.col("valid")).select("file_name", "line_no", "line")
     return LoadResult(loaded, quarantine)
+
+
+def store_lines(lines: DataFrame, feed: str, table: VersionedTable) -> tuple[LoadResult, str]:
+    """Parse one platform's lines once, into a table that holds loaded and quarantined ones apart.
+
+    The table's earlier contents are replaced.  Also returns the folder of the
+    loaded rows.
+    """
+    judged = judge_lines(distinct_lines(lines, feed))
+    kept = judged.withColumn("line", F.when(~F.col("valid"), F.col("line")))
+    path = table.replace(kept, partition_by=["valid"])
+    stored = table.read()
+    loaded = stored.where("valid").select(*LOADED_COLUMNS)
+    return LoadResult(loaded, stored.where("NOT valid").select("file_name", "line_no", "line")), f"{path}/valid=true"

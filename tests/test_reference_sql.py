@@ -7,6 +7,7 @@ from collections import Counter
 from datetime import datetime, timezone
 
 import duckdb
+import model
 import pytest
 
 from hoursync import jobs
@@ -65,8 +66,17 @@ def test_query_matches_reference_sql(spark, data_root, sf, name):
     assert Counter(got) == Counter(expected)
 
 
-def test_report_order_matches_reference_sql(spark, data_root):
+def test_report_is_in_order(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
-    got = [(r.virtual_restaurant_name, r.day) for r in jobs.hours_report(spark, tables).collect()]
-    expected = [(r[1], r[3]) for r in _duck(tables, report_sql.HOURS_REPORT_SQL)]
-    assert got == expected
+    rows = ([tuple(r) for r in df.select("b_name", "vb_name", "response").collect()] for df in jobs._feeds(spark, tables))
+    expected = sorted(((r[1], r[3]) for r in model.reconcile(*rows).elements()), key=lambda k: tuple((v is not None, v or "") for v in k))
+    assert [(r.virtual_restaurant_name, r.day) for r in jobs.hours_report(spark, tables).collect()] == expected
+
+
+def test_named_stages_are_views(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    jobs.named_stages(spark, tables)
+    for view, job in (("rule_hours", jobs.rule_windows), ("menu_hours", jobs.menu_windows), ("merged_hours", jobs.reconcile_windows)):
+        by_sql = spark.sql(f"SELECT * FROM {view}")
+        assert by_sql.columns == job(spark, tables).columns
+        assert Counter(map(tuple, by_sql.collect())) == Counter(map(tuple, job(spark, tables).collect()))
