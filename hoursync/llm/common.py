@@ -41,6 +41,14 @@ def small_side(df: DataFrame, numbers: Column | None = None) -> DataFrame:
     return F.broadcast(df) if held <= BROADCAST_ROWS else df
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until ``df`` has no such column in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without the rows whose doc_id is in ``dropped``; rows without one stay."""
     return docs.join(small_side(staged(dropped.select("doc_id").distinct())), "doc_id", "left_anti").select(*docs.columns)

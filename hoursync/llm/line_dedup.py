@@ -6,11 +6,19 @@ distinct line is stored under its own segments, looked up under the substrings
 of the few lengths and places that can match, and only lines that meet are
 compared, by a banded edit distance.
 
+Segments that very many lines share would make them all meet.  There, lines are
+first compared with one line of the largest class only, and those that match
+join it.  What stays apart is cut into one segment more, of which two must
+agree, and only lines of different classes meet.
+
 Only hashes travel: a line's text is read again where it is compared.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import combinations, product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,18 +28,24 @@ from hoursync.llm.common import NOT_BLANK, components, small_side, staged
 EDITS = 2
 #: Shorter lines are too easily alike: they only repeat a line that equals them.
 LEAST_LENGTH = 24
+#: Lines under one segment up to which all of them meet.
+CROWD = 50
+#: How often the lines of a crowd are compared with one of its largest class.
+ROUNDS = 3
+
+_NUMBER_BITS = 31
+_ID = ("line_id", "check")
 
 
 def _lines(docs: DataFrame, least_length: int = 0) -> DataFrame:
-    """doc_id, line_no, line and its id for every line of that length that isn't blank."""
+    """doc_id, line_no, line and its 128-bit id for every line of that length that isn't blank."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     long_enough = lines.where((F.length("line") >= least_length) & F.col("line").rlike(NOT_BLANK))
-    return long_enough.withColumn("line_id", F.xxhash64("line"))
+    return long_enough.select("*", F.xxhash64("line").alias("line_id"), F.xxhash64(F.lit(1), "line").alias("check"))
 
 
-def _segments(length: Column, edits: int) -> list[tuple[Column, Column]]:
-    """(first character, size) of each of the ``edits`` + 1 segments; the later ones take what is over."""
-    parts = edits + 1
+def _segments(length: Column, parts: int) -> list[tuple[Column, Column]]:
+    """(first character, size) of each of the segments; the later ones take what is over."""
     size = F.floor(length / parts)
     whole = parts - length % parts
     return [
@@ -40,29 +54,84 @@ def _segments(length: Column, edits: int) -> list[tuple[Column, Column]]:
     ]
 
 
-def _keys(line: Column, edits: int) -> tuple[list[Column], list[Column]]:
+def _moves(length_change: int, edits: int, agree: int) -> Iterator[tuple[int, ...]]:
+    """How far ``agree`` segments can have moved, in order, in a line that many characters longer."""
+    for moves in product(range(-edits, edits + 1), repeat=agree):
+        if sum(abs(b - a) for a, b in zip((0, *moves), (*moves, length_change), strict=True)) <= edits:
+            yield moves
+
+
+def _keys(line: Column, edits: int, agree: int = 1) -> tuple[list[Column], list[Column]]:
     """Hashes that a line is stored under, and those that it is looked up under.
 
-    The line looked up is the longer one.  With its length d above the other's,
-    segment i can start up to i places away as edits before it allow, and no
-    more than the edits left for what follows allow.
+    Of ``edits`` + ``agree`` segments, ``agree`` are untouched by the edits.  The
+    line looked up is the longer one.
     """
-    length = F.length(line)
+    length, parts = F.length(line), edits + agree
 
-    def key(of_length: Column, i: int, start: Column, size: Column) -> Column:
-        return F.xxhash64(F.lit(i), of_length, F.substring(line, start, size))
+    choices = list(combinations(range(parts), agree))
 
-    stored = [key(length, i, start, size) for i, (start, size) in enumerate(_segments(length, edits))]
-    looked_up = []
-    for d in range(edits + 1):
-        for i, (start, size) in enumerate(_segments(length - d, edits)):
-            first, last = max(-i, d - (edits - i)), min(i, d + (edits - i))
-            looked_up += [key(length - d, i, start + move, size) for move in range(first, last + 1)]
+    def key(of_length: Column, choice: int, moves: tuple[int, ...]) -> Column:
+        segments = _segments(of_length, parts)
+        places = (segments[i] for i in choices[choice])
+        pieces = (F.substring(line, start + move, size) for (start, size), move in zip(places, moves, strict=True))
+        return F.xxhash64(F.lit(choice), of_length, *pieces)
+
+    stored = [key(length, n, (0,) * agree) for n in range(len(choices))]
+    looked_up = [key(length - d, n, moves) for d in range(edits + 1) for n in range(len(choices)) for moves in _moves(d, edits, agree)]
     return stored, looked_up
 
 
+def _close(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
+    """The pairs (a, b) of lines that are at most ``edits`` edits apart."""
+    first = texts.select(F.col("line_id").alias("a"), F.col("line").alias("line_a"))
+    second = texts.select(F.col("line_id").alias("b"), F.col("line").alias("line_b"))
+    close = F.levenshtein("line_a", "line_b", edits) >= 0
+    return pairs.join(first, "a").join(second, "b").where(close).select("a", "b")
+
+
+def _classed(members: DataFrame, classes: DataFrame | None) -> DataFrame:
+    """``members`` with the class of each line, which is its own until it has matched one."""
+    if classes is None:
+        return members.withColumn("class", F.col("line_id"))
+    known = small_side(classes.select(F.col("node").alias("line_id"), "component"))
+    return members.join(known, "line_id", "left").select(*members.columns, F.coalesce("component", "line_id").alias("class"))
+
+
+def _crowd_links(crowds: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
+    """Links that connect all similar lines in ``crowds`` (key, line_id)."""
+    classes = links = None
+    for turn in range(ROUNDS):
+        classed = staged(_classed(crowds, classes))
+        by_class = classed.groupBy("key", "class").agg(
+            F.count("*").alias("n"), F.min_by("line_id", F.xxhash64(F.lit(turn), "line_id")).alias("pivot")
+        )
+        largest = by_class.groupBy("key").agg(F.count("*").alias("classes"), F.max(F.struct("n", "class", "pivot")).alias("largest"))
+        several = largest.where("classes > 1").select("key", F.col("largest.class").alias("main"), F.col("largest.pivot").alias("b"))
+        crowds = staged(classed.join(small_side(staged(several)), "key"))
+        pairs = staged(crowds.where("class != main").select(F.col("line_id").alias("a"), "b").distinct())
+        crowds = crowds.select("key", "line_id")
+        found = staged(_close(pairs, texts, edits))
+        if found.isEmpty():
+            break
+        links = found if links is None else links.union(found)
+        classes = staged(components(links))
+    apart = _classed(crowds.select("line_id").distinct().join(texts, "line_id"), classes)
+    stored, looked_up = _keys(F.col("line"), edits, agree=2)
+
+    def under(keys: list[Column], name: str) -> DataFrame:
+        return apart.select(F.col("line_id").alias(name), F.col("class").alias(f"class_{name}"), F.explode(F.array_distinct(F.array(*keys))).alias("key"))
+
+    met = under(stored, "a").join(under(looked_up, "b"), "key").where("class_a != class_b").select("a", "b").distinct()
+    rest = _close(met, texts, edits)
+    return rest if links is None else links.union(rest)
+
+
 def similar_lines(docs: DataFrame, edits: int = EDITS, least_length: int = LEAST_LENGTH) -> DataFrame:
-    """Pairs of different lines, (a, b) as line ids, that are at most ``edits`` edits apart."""
+    """Links (a, b) between line ids that connect all different lines at most ``edits`` edits apart.
+
+    Lines linked to the same ones need not be linked with each other.
+    """
     lines = _lines(docs, least_length)
     stored, looked_up = _keys(F.col("line"), edits)
     names = [f"k{n}" for n in range(len(stored) + len(looked_up))]
@@ -73,14 +142,32 @@ def similar_lines(docs: DataFrame, edits: int = EDITS, least_length: int = LEAST
     def under(keys: list[str], name: str) -> DataFrame:
         return distinct.select(F.col("line_id").alias(name), F.explode(F.array_distinct(F.array(*keys))).alias("key"))
 
-    met = under(names[: len(stored)], "a").join(under(names[len(stored) :], "b"), "key").where("a != b")
+    shared, searched = under(names[: len(stored)], "a"), under(names[len(stored) :], "b")
+    crowded = small_side(staged(shared.groupBy("key").count().where(F.col("count") > CROWD).select("key")))
+    met = shared.join(crowded, "key", "left_anti").join(searched, "key").where("a != b")
     pairs = staged(met.select("a", "b").distinct())
-    wanted = staged(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct())
+    crowds = staged(shared.union(searched).join(crowded, "key", "left_semi").select("key", F.col("a").alias("line_id")).distinct())
+    wanted = staged(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).union(crowds.select("line_id")).distinct())
     texts = staged(lines.join(small_side(wanted), "line_id").select("line_id", "line").dropDuplicates(["line_id"]))
-    first = texts.select(F.col("line_id").alias("a"), F.col("line").alias("line_a"))
-    second = texts.select(F.col("line_id").alias("b"), F.col("line").alias("line_b"))
-    close = F.levenshtein("line_a", "line_b", edits) >= 0
-    return pairs.join(first, "a").join(second, "b").where(close).select("a", "b")
+    links = _close(pairs, texts, edits)
+    return links if crowds.isEmpty() else links.union(_crowd_links(crowds, texts, edits))
+
+
+def _repeats(docs: DataFrame, edits: int, least_length: int) -> DataFrame:
+    """doc_id, line_no, line_id and class_id of every line that repeats an earlier one."""
+    classes = staged(components(similar_lines(docs, edits, least_length)))
+    lines = _lines(docs).where("doc_id IS NOT NULL").select("doc_id", "line_no", *_ID)
+    known = small_side(classes.select(F.col("node").alias("line_id"), "component"))
+    # Lines without a class of several are told apart by both hashes.
+    placed = staged(
+        lines.join(known, "line_id", "left").select(
+            "doc_id", "line_no", "line_id", F.coalesce("component", "line_id").alias("class_id"),
+            F.when(F.col("component").isNull(), F.col("check")).otherwise(0).alias("check"),
+        )
+    )
+    place = F.struct("doc_id", "line_no")
+    first = placed.groupBy("class_id", "check").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1").drop("n")
+    return placed.join(first, ["class_id", "check"]).where(place != F.col("first")).select("doc_id", "line_no", "line_id", "class_id")
 
 
 def repeated_lines(docs: DataFrame, edits: int = EDITS, least_length: int = LEAST_LENGTH) -> DataFrame:
@@ -91,23 +178,13 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, least_length: int = LEAS
     doc_id and then line number (from 0), is not listed.  Blank lines are in no
     class, nor are those of rows without a doc_id.
     """
-    classes = staged(components(similar_lines(docs, edits, least_length)))
-    lines = _lines(docs).where("doc_id IS NOT NULL").select("doc_id", "line_no", "line_id")
-    placed = staged(
-        lines.join(small_side(classes.withColumnRenamed("node", "line_id")), "line_id", "left").select(
-            "doc_id", "line_no", F.coalesce("component", "line_id").alias("class_id")
-        )
-    )
-    first = placed.groupBy("class_id").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line_no")).alias("first"))
-    return placed.join(first.where("n > 1"), "class_id").where(F.struct("doc_id", "line_no") != F.col("first")).select(
-        "doc_id", "line_no", "class_id"
-    )
+    return _repeats(docs, edits, least_length).select("doc_id", "line_no", "class_id")
 
 
 def line_report(docs: DataFrame, edits: int = EDITS, least_length: int = LEAST_LENGTH) -> DataFrame:
     """For every row of ``docs``: doc_id, n_lines, the numbers of its repeated lines and their classes.
 
-    A NULL text has no lines.
+    A NULL text has no lines.  Rows that share a doc_id share their report.
     """
     found = repeated_lines(docs, edits, least_length).groupBy("doc_id").agg(
         F.sort_array(F.collect_set(F.struct("line_no", "class_id"))).alias("found")
@@ -120,20 +197,30 @@ def line_report(docs: DataFrame, edits: int = EDITS, least_length: int = LEAST_L
     )
 
 
+def _mark(line_no: Column, line_id: Column) -> Column:
+    """A line's number in the lower bits, and part of its id above them."""
+    return F.shiftleft(line_id, _NUMBER_BITS).bitwiseOR(line_no.cast("long"))
+
+
 def without_repeated_lines(docs: DataFrame, edits: int = EDITS, least_length: int = LEAST_LENGTH) -> DataFrame:
     """``docs`` with every repeated line cut from its text; all columns stay.
 
     Documents that have only blank lines left after a cut are removed: all that
     they said was said before.  Texts without repeated lines, NULL and blank
-    ones included, pass unchanged.
+    ones included, pass unchanged.  Where rows share a doc_id, a line is only
+    cut from those that hold it.
     """
-    numbers = repeated_lines(docs, edits, least_length).groupBy(F.col("doc_id").alias("_doc_id")).agg(
-        F.collect_set("line_no").alias("_repeated")
+    marks = _repeats(docs, edits, least_length).groupBy("doc_id").agg(F.collect_set(_mark(F.col("line_no"), F.col("line_id"))).alias("marks"))
+    repeated = small_side(staged(marks), F.size("marks"))
+    joined = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row")).join(repeated, "doc_id", "left")
+    split = joined.select("row", "text", "marks", F.when(F.col("marks").isNotNull(), F.split("text", "\n")).alias("lines"))
+    own = split.select("row", "text", "lines", F.array_except(F.transform("lines", lambda line, i: _mark(i, F.xxhash64(line))), "marks").alias("left"))
+    number = F.lit((1 << _NUMBER_BITS) - 1)
+    kept = own.select(
+        "row", "text", (F.size("left") < F.size("lines")).alias("cut"),
+        F.transform("left", lambda m: F.get("lines", m.bitwiseAND(number).cast("int"))).alias("left"),
     )
-    repeated = small_side(staged(numbers), F.size("_repeated"))
-    joined = docs.join(repeated, docs["doc_id"] == repeated["_doc_id"], "left")
-    left = F.filter(F.split(docs["text"], "\n"), lambda _, i: ~F.array_contains("_repeated", i))
-    text = F.when(F.col("_repeated").isNull(), docs["text"]).otherwise(F.array_join(left, "\n"))
-    own = F.exists(left, lambda line: line.rlike(NOT_BLANK))
-    emptied = F.col("_repeated").isNotNull() & ~own
-    return joined.where(~emptied).select(*(text.alias(c) if c == "text" else docs[c] for c in docs.columns))
+    cut = F.coalesce("cut", F.lit(False))
+    stays = ~cut | F.exists("left", lambda line: line.rlike(NOT_BLANK))
+    text = F.when(cut, F.array_join("left", "\n")).otherwise(F.col("text"))
+    return kept.where(stays).select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))

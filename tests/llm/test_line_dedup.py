@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import random
+import time
+
+import pytest
+from pyspark.sql import functions as F
+
 from hoursync.llm import line_dedup
 
 LONG = "a line that is long enough to be compared"
@@ -20,3 +26,55 @@ def test_short_lines_repeat_only_equal_ones(spark):
     assert report == {1: [], 2: [0], 3: [0]}
     kept = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()}
     assert kept == {1: rows[0][1], 2: "Read mere\n\ntwo"}
+
+
+def distance(a, b):
+    """Insertions, deletions and replacements between two lines."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+@pytest.mark.parametrize("crowd", [50, 2])
+def test_repeats_match_brute_force(spark, monkeypatch, crowd):
+    # A small crowd makes shared segments take the way of very common ones.
+    monkeypatch.setattr(line_dedup, "CROWD", crowd)
+    rng = random.Random(crowd)
+    start = "once upon a time "
+    lines = []
+    for _ in range(12):
+        base = start[: rng.choice([0, 9, 17])] + "".join(rng.choices("abcdef ghi", k=rng.randint(20, 40)))
+        for _ in range(8):
+            line = list(base)
+            for _ in range(rng.randint(0, 3)):
+                at = rng.randrange(len(line))
+                line[at : at + rng.randint(0, 1)] = rng.choice(["", "x", "é"])
+            lines.append("".join(line))
+    rng.shuffle(lines)
+    group = list(range(len(lines)))
+    near = [(a, b) for a in range(len(lines)) for b in range(a) if lines[a] == lines[b] or (min(len(lines[a]), len(lines[b])) >= 24 and distance(lines[a], lines[b]) <= 2)]
+    for _ in lines:
+        for a, b in near:
+            group[a] = group[b] = min(group[a], group[b])
+    docs = spark.createDataFrame([(n, line) for n, line in enumerate(lines)], "doc_id long, text string")
+    found = {r.doc_id for r in line_dedup.repeated_lines(docs).collect()}
+    assert found == {n for n, g in enumerate(group) if n != g}
+
+
+def test_rows_that_share_a_doc_id_lose_only_repeated_lines(spark):
+    rows = [(1, f"{LONG}\nfirst", 1), (2, f"{LONG}\nsecond", 2), (2, "my own line\nthird", 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row long").withColumn("_repeated", F.lit(7)).withColumn("marks", F.lit(None).cast("int"))
+    kept = line_dedup.without_repeated_lines(docs)
+    assert kept.columns == docs.columns
+    assert {tuple(r) for r in kept.collect()} == {(1, f"{LONG}\nfirst", 1, 7, None), (2, "second", 2, 7, None), (2, "my own line\nthird", 3, 7, None)}
+
+
+def test_texts_of_many_repeated_lines_take_time_in_proportion(spark):
+    text = "\n".join(f"line {n}" for n in range(100_000))
+    docs = spark.createDataFrame([(1, text), (2, text + "\nown")], "doc_id long, text string")
+    started = time.time()
+    assert {r.doc_id: len(r.text) for r in line_dedup.without_repeated_lines(docs).collect()} == {1: len(text), 2: 3}
+    assert time.time() - started < 120
