@@ -17,6 +17,7 @@ Only hashes travel: a line's text is read again where it is compared.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
@@ -29,9 +30,9 @@ EDITS = 2
 #: Shorter lines are too easily alike: they only repeat a line that equals them.
 LEAST_LENGTH = 24
 #: Lines under one segment up to which all of them meet.
-CROWD = 50
+CROWD = 8
 #: How often the lines of a crowd are compared with one of its largest class.
-ROUNDS = 3
+ROUNDS = 2
 
 _NUMBER_BITS = 31
 _ID = ("line_id", "check")
@@ -44,42 +45,65 @@ def _lines(docs: DataFrame, least_length: int = 0) -> DataFrame:
     return long_enough.select("*", F.xxhash64("line").alias("line_id"), F.xxhash64(F.lit(1), "line").alias("check"))
 
 
-def _segments(length: Column, parts: int) -> list[tuple[Column, Column]]:
-    """(first character, size) of each of the segments; the later ones take what is over."""
+def _segment(length: Column, parts: int, i: Column) -> tuple[Column, Column]:
+    """(first character, size) of a line's i-th segment; the later ones take what is over."""
     size = F.floor(length / parts)
     whole = parts - length % parts
-    return [
-        (size * i + F.greatest(F.lit(i) - whole, F.lit(0)) + 1, size + F.when(F.lit(i) >= whole, 1).otherwise(0))
-        for i in range(parts)
-    ]
+    return size * i + F.greatest(i - whole, F.lit(0)) + 1, size + F.when(i >= whole, 1).otherwise(0)
 
 
-def _moves(length_change: int, edits: int, agree: int) -> Iterator[tuple[int, ...]]:
-    """How far ``agree`` segments can have moved, in order, in a line that many characters longer."""
-    for moves in product(range(-edits, edits + 1), repeat=agree):
-        if sum(abs(b - a) for a, b in zip((0, *moves), (*moves, length_change), strict=True)) <= edits:
-            yield moves
+def _moves(length_change: int, edits: int) -> Iterator[tuple[int, int]]:
+    """How far two segments can have moved, in order, in a line that many characters longer."""
+    for first, second in product(range(-edits, edits + 1), repeat=2):
+        if abs(first) + abs(second - first) + abs(length_change - second) <= edits:
+            yield first, second
 
 
-def _keys(line: Column, edits: int, agree: int = 1) -> tuple[list[Column], list[Column]]:
+def _keys(line: Column, edits: int) -> tuple[list[Column], list[Column]]:
     """Hashes that a line is stored under, and those that it is looked up under.
 
-    Of ``edits`` + ``agree`` segments, ``agree`` are untouched by the edits.  The
-    line looked up is the longer one.
+    The line looked up is the longer one.  With its length d above the other's,
+    segment i can start up to i places away as edits before it allow, and no
+    more than the edits left for what follows allow.
     """
-    length, parts = F.length(line), edits + agree
+    length = F.length(line)
+
+    def key(of_length: Column, i: int, move: int = 0) -> Column:
+        start, size = _segment(of_length, edits + 1, F.lit(i))
+        return F.xxhash64(F.lit(i), of_length, F.substring(line, start + move, size))
+
+    stored = [key(length, i) for i in range(edits + 1)]
+    looked_up = []
+    for d in range(edits + 1):
+        for i in range(edits + 1):
+            first, last = max(-i, d - (edits - i)), min(i, d + (edits - i))
+            looked_up += [key(length - d, i, move) for move in range(first, last + 1)]
+    return stored, looked_up
 
-    choices = list(combinations(range(parts), agree))
 
-    def key(of_length: Column, choice: int, moves: tuple[int, ...]) -> Column:
-        segments = _segments(of_length, parts)
-        places = (segments[i] for i in choices[choice])
-        pieces = (F.substring(line, start + move, size) for (start, size), move in zip(places, moves, strict=True))
-        return F.xxhash64(F.lit(choice), of_length, *pieces)
+def _pair_keys(line: Column, edits: int) -> tuple[Column, Column]:
+    """Arrays of keys as of :func:`_keys`, each of two of ``edits`` + 2 segments.
 
-    stored = [key(length, n, (0,) * agree) for n in range(len(choices))]
-    looked_up = [key(length - d, n, moves) for d in range(edits + 1) for n in range(len(choices)) for moves in _moves(d, edits, agree)]
-    return stored, looked_up
+    No more than ``edits`` segments are touched, so two always agree.
+    """
+    pairs = list(combinations(range(edits + 2), 2))
+
+    def keys(places: list[tuple[int, ...]]) -> Column:
+        names = ("shorter", "i", "j", "move_i", "move_j")
+        every = F.array(*(F.struct(*(F.lit(v).alias(n) for n, v in zip(names, place, strict=True))) for place in places))
+
+        def key(p: Column) -> Column:
+            length = F.length(line) - p["shorter"]
+            pieces = []
+            for i, move in ((p["i"], p["move_i"]), (p["j"], p["move_j"])):
+                start, size = _segment(length, edits + 2, i)
+                pieces.append(F.substring(line, (start + move).cast("int"), size.cast("int")))
+            return F.xxhash64(p["i"], p["j"], length, *pieces)
+
+        return F.array_distinct(F.transform(every, key))
+
+    moved = [(d, *pair, *moves) for d in range(edits + 1) for pair in pairs for moves in _moves(d, edits)]
+    return keys([(0, *pair, 0, 0) for pair in pairs]), keys(moved)
 
 
 def _close(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
@@ -90,41 +114,35 @@ def _close(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
     return pairs.join(first, "a").join(second, "b").where(close).select("a", "b")
 
 
-def _classed(members: DataFrame, classes: DataFrame | None) -> DataFrame:
-    """``members`` with the class of each line, which is its own until it has matched one."""
-    if classes is None:
-        return members.withColumn("class", F.col("line_id"))
-    known = small_side(classes.select(F.col("node").alias("line_id"), "component"))
-    return members.join(known, "line_id", "left").select(*members.columns, F.coalesce("component", "line_id").alias("class"))
-
-
 def _crowd_links(crowds: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
     """Links that connect all similar lines in ``crowds`` (key, line_id)."""
-    classes = links = None
+    links = []
+    classed = crowds.withColumn("class", F.col("line_id"))
     for turn in range(ROUNDS):
-        classed = staged(_classed(crowds, classes))
         by_class = classed.groupBy("key", "class").agg(
             F.count("*").alias("n"), F.min_by("line_id", F.xxhash64(F.lit(turn), "line_id")).alias("pivot")
         )
-        largest = by_class.groupBy("key").agg(F.count("*").alias("classes"), F.max(F.struct("n", "class", "pivot")).alias("largest"))
-        several = largest.where("classes > 1").select("key", F.col("largest.class").alias("main"), F.col("largest.pivot").alias("b"))
-        crowds = staged(classed.join(small_side(staged(several)), "key"))
-        pairs = staged(crowds.where("class != main").select(F.col("line_id").alias("a"), "b").distinct())
-        crowds = crowds.select("key", "line_id")
-        found = staged(_close(pairs, texts, edits))
-        if found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        classes = staged(components(links))
-    apart = _classed(crowds.select("line_id").distinct().join(texts, "line_id"), classes)
-    stored, looked_up = _keys(F.col("line"), edits, agree=2)
-
-    def under(keys: list[Column], name: str) -> DataFrame:
-        return apart.select(F.col("line_id").alias(name), F.col("class").alias(f"class_{name}"), F.explode(F.array_distinct(F.array(*keys))).alias("key"))
-
-    met = under(stored, "a").join(under(looked_up, "b"), "key").where("class_a != class_b").select("a", "b").distinct()
-    rest = _close(met, texts, edits)
-    return rest if links is None else links.union(rest)
+        order = F.struct("n", -F.xxhash64(F.lit(turn), "pivot"), "class", "pivot")
+        largest = by_class.groupBy("key").agg(F.count("*").alias("classes"), F.max(order).alias("largest")).where("classes > 1")
+        mains = small_side(staged(largest.select("key", F.col("largest.class").alias("main"), F.col("largest.pivot").alias("b"))))
+        several = staged(classed.join(mains, "key"))
+        pairs = staged(several.where("class != main").select(F.col("line_id").alias("a"), "b", "main").distinct())
+        links.append(staged(_close(pairs.select("a", "b").distinct(), texts, edits)))
+        # A line that matches joins the class; which of several makes no difference.
+        joined = pairs.join(links[-1], ["a", "b"]).groupBy(F.col("a").alias("line_id")).agg(F.min("main").alias("joined"))
+        classed = staged(
+            several.join(small_side(staged(joined)), "line_id", "left").select("key", "line_id", F.coalesce("joined", "class").alias("class"))
+        )
+    open_keys = classed.groupBy("key").agg((F.min("class") != F.max("class")).alias("several")).where("several")
+    apart = classed.join(small_side(staged(open_keys.select("key"))), "key", "left_semi").groupBy("line_id").agg(F.min("class").alias("class"))
+    stored, looked_up = _pair_keys(F.col("line"), edits)
+    keyed = staged(apart.join(texts, "line_id").select("line_id", "class", stored.alias("stored"), looked_up.alias("looked_up")))
+
+    def under(keys: str, name: str) -> DataFrame:
+        return keyed.select(F.col("line_id").alias(name), F.col("class").alias(f"class_{name}"), F.explode(keys).alias("key"))
+
+    met = under("stored", "a").join(under("looked_up", "b"), "key").where("class_a != class_b").select("a", "b").distinct()
+    return reduce(DataFrame.union, links, _close(met, texts, edits))
 
 
 def similar_lines(docs: DataFrame, edits: int = EDITS, least_length: int = LEAST_LENGTH) -> DataFrame:

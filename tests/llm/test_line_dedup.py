@@ -38,7 +38,7 @@ def distance(a, b):
     return row[-1]
 
 
-@pytest.mark.parametrize("crowd", [50, 2])
+@pytest.mark.parametrize("crowd", [50, 1])
 def test_repeats_match_brute_force(spark, monkeypatch, crowd):
     # A small crowd makes shared segments take the way of very common ones.
     monkeypatch.setattr(line_dedup, "CROWD", crowd)
