@@ -8,8 +8,8 @@ compared, by a banded edit distance.
 
 Segments that very many lines share would make them all meet.  There, lines are
 first compared with one line of the largest class only, and those that match
-join it.  What stays apart is cut into one segment more, of which two must
-agree, and only lines of different classes meet.
+join it.  What stays apart is then looked up among all of them, cut into one
+segment more, of which two must agree.
 
 Only hashes travel: a line's text is read again where it is compared.
 """
@@ -53,7 +53,7 @@ def _segment(length: Column, parts: int, i: Column) -> tuple[Column, Column]:
 
 
 def _moves(length_change: int, edits: int) -> Iterator[tuple[int, int]]:
-    """How far two segments can have moved, in order, in a line that many characters longer."""
+    """How far two segments can have moved, in order, in a line with that many more (or fewer) characters."""
     for first, second in product(range(-edits, edits + 1), repeat=2):
         if abs(first) + abs(second - first) + abs(length_change - second) <= edits:
             yield first, second
@@ -84,7 +84,8 @@ def _keys(line: Column, edits: int) -> tuple[list[Column], list[Column]]:
 def _pair_keys(line: Column, edits: int) -> tuple[Column, Column]:
     """Arrays of keys as of :func:`_keys`, each of two of ``edits`` + 2 segments.
 
-    No more than ``edits`` segments are touched, so two always agree.
+    No more than ``edits`` segments are touched, so two always agree.  The line
+    looked up may be the longer or the shorter one.
     """
     pairs = list(combinations(range(edits + 2), 2))
 
@@ -102,7 +103,7 @@ def _pair_keys(line: Column, edits: int) -> tuple[Column, Column]:
 
         return F.array_distinct(F.transform(every, key))
 
-    moved = [(d, *pair, *moves) for d in range(edits + 1) for pair in pairs for moves in _moves(d, edits)]
+    moved = [(d, *pair, *moves) for d in range(-edits, edits + 1) for pair in pairs for moves in _moves(d, edits)]
     return keys([(0, *pair, 0, 0) for pair in pairs]), keys(moved)
 
 
@@ -119,13 +120,7 @@ def _crowd_links(crowds: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
     links = []
     classed = crowds.withColumn("class", F.col("line_id"))
     for turn in range(ROUNDS):
-        by_class = classed.groupBy("key", "class").agg(
-            F.count("*").alias("n"), F.min_by("line_id", F.xxhash64(F.lit(turn), "line_id")).alias("pivot")
-        )
-        order = F.struct("n", -F.xxhash64(F.lit(turn), "pivot"), "class", "pivot")
-        largest = by_class.groupBy("key").agg(F.count("*").alias("classes"), F.max(order).alias("largest")).where("classes > 1")
-        mains = small_side(staged(largest.select("key", F.col("largest.class").alias("main"), F.col("largest.pivot").alias("b"))))
-        several = staged(classed.join(mains, "key"))
+        several = staged(_with_largest(classed, turn))
         pairs = staged(several.where("class != main").select(F.col("line_id").alias("a"), "b", "main").distinct())
         links.append(staged(_close(pairs.select("a", "b").distinct(), texts, edits)))
         # A line that matches joins the class; which of several makes no difference.
@@ -133,10 +128,10 @@ def _crowd_links(crowds: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
         classed = staged(
             several.join(small_side(staged(joined)), "line_id", "left").select("key", "line_id", F.coalesce("joined", "class").alias("class"))
         )
-    open_keys = classed.groupBy("key").agg((F.min("class") != F.max("class")).alias("several")).where("several")
-    apart = classed.join(small_side(staged(open_keys.select("key"))), "key", "left_semi").groupBy("line_id").agg(F.min("class").alias("class"))
+    # Of two lines in different classes, one is outside the largest class of their key.
+    apart = _with_largest(classed, ROUNDS).groupBy("line_id").agg(F.min("class").alias("class"), F.max(F.col("class") != F.col("main")).alias("outside"))
     stored, looked_up = _pair_keys(F.col("line"), edits)
-    keyed = staged(apart.join(texts, "line_id").select("line_id", "class", stored.alias("stored"), looked_up.alias("looked_up")))
+    keyed = staged(apart.join(texts, "line_id").select("line_id", "class", stored.alias("stored"), F.when(F.col("outside"), looked_up).alias("looked_up")))
 
     def under(keys: str, name: str) -> DataFrame:
         return keyed.select(F.col("line_id").alias(name), F.col("class").alias(f"class_{name}"), F.explode(keys).alias("key"))
@@ -145,6 +140,17 @@ def _crowd_links(crowds: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
     return reduce(DataFrame.union, links, _close(met, texts, edits))
 
 
+def _with_largest(classed: DataFrame, turn: int) -> DataFrame:
+    """The lines under keys with several classes, with the ``main`` one and a line ``b`` of it, another each turn."""
+    by_class = classed.groupBy("key", "class").agg(
+        F.count("*").alias("n"), F.min_by("line_id", F.xxhash64(F.lit(turn), "line_id")).alias("pivot")
+    )
+    order = F.struct("n", -F.xxhash64(F.lit(turn), "pivot"), "class", "pivot")
+    largest = by_class.groupBy("key").agg(F.count("*").alias("classes"), F.max(order).alias("largest")).where("classes > 1")
+    mains = largest.select("key", F.col("largest.class").alias("main"), F.col("largest.pivot").alias("b"))
+    return classed.join(small_side(staged(mains)), "key")
+
+
 def similar_lines(docs: DataFrame, edits: int = EDITS, least_length: int = LEAST_LENGTH) -> DataFrame:
     """Links (a, b) between line ids that connect all different lines at most ``edits`` edits apart.
 
