@@ -7,8 +7,8 @@ of the few lengths and places that can match, and only lines that meet are
 compared, by a banded edit distance.
 
 Segments that very many lines share would make them all meet.  There, lines are
-first compared with one line of the largest class only, and those that match
-join it.  What stays apart is then looked up among all of them, cut into one
+first compared with one line only, the one that occurs most, and those that match
+form a class.  What stays apart is then looked up among all of them, cut into one
 segment more, of which two must agree.
 
 Only hashes travel: a line's text is read again where it is compared.
@@ -116,7 +116,11 @@ def _close(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
 
 
 def _crowd_links(crowds: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
-    """Links that connect all similar lines in ``crowds`` (key, line_id)."""
+    """Links that connect all similar lines in ``crowds`` (key, line_id, copies).
+
+    Edited lines are closest to what they were made from, which is mostly the
+    line that occurs most.  So lines are compared with that one first.
+    """
     links = []
     classed = crowds.withColumn("class", F.col("line_id"))
     for turn in range(ROUNDS):
@@ -126,7 +130,9 @@ def _crowd_links(crowds: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
         # A line that matches joins the class; which of several makes no difference.
         joined = pairs.join(links[-1], ["a", "b"]).groupBy(F.col("a").alias("line_id")).agg(F.min("main").alias("joined"))
         classed = staged(
-            several.join(small_side(staged(joined)), "line_id", "left").select("key", "line_id", F.coalesce("joined", "class").alias("class"))
+            several.join(small_side(staged(joined)), "line_id", "left").select(
+                "key", "line_id", "copies", F.coalesce("joined", "class").alias("class")
+            )
         )
     # Of two lines in different classes, one is outside the largest class of their key.
     apart = _with_largest(classed, ROUNDS).groupBy("line_id").agg(F.min("class").alias("class"), F.max(F.col("class") != F.col("main")).alias("outside"))
@@ -142,12 +148,10 @@ def _crowd_links(crowds: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
 
 def _with_largest(classed: DataFrame, turn: int) -> DataFrame:
     """The lines under keys with several classes, with the ``main`` one and a line ``b`` of it, another each turn."""
-    by_class = classed.groupBy("key", "class").agg(
-        F.count("*").alias("n"), F.min_by("line_id", F.xxhash64(F.lit(turn), "line_id")).alias("pivot")
-    )
-    order = F.struct("n", -F.xxhash64(F.lit(turn), "pivot"), "class", "pivot")
-    largest = by_class.groupBy("key").agg(F.count("*").alias("classes"), F.max(order).alias("largest")).where("classes > 1")
-    mains = largest.select("key", F.col("largest.class").alias("main"), F.col("largest.pivot").alias("b"))
+    weight = F.struct(F.col("copies") if turn == 0 else F.xxhash64(F.lit(turn), "line_id"), "line_id")
+    by_class = classed.groupBy("key", "class").agg(F.count("*").alias("n"), F.max(weight).alias("pivot"))
+    largest = by_class.groupBy("key").agg(F.count("*").alias("classes"), F.max(F.struct("n", "pivot", "class")).alias("largest")).where("classes > 1")
+    mains = largest.select("key", F.col("largest.class").alias("main"), F.col("largest.pivot.line_id").alias("b"))
     return classed.join(small_side(staged(mains)), "key")
 
 
@@ -161,7 +165,7 @@ def similar_lines(docs: DataFrame, edits: int = EDITS, least_length: int = LEAST
     names = [f"k{n}" for n in range(len(stored) + len(looked_up))]
     keyed = lines.select("line_id", *(k.alias(n) for k, n in zip([*stored, *looked_up], names, strict=True)))
     # A line's keys follow from the line, so the greatest of each is the same for all its copies.
-    distinct = staged(keyed.groupBy("line_id").agg(*(F.max(n).alias(n) for n in names)))
+    distinct = staged(keyed.groupBy("line_id").agg(F.count("*").alias("copies"), *(F.max(n).alias(n) for n in names)))
 
     def under(keys: list[str], name: str) -> DataFrame:
         return distinct.select(F.col("line_id").alias(name), F.explode(F.array_distinct(F.array(*keys))).alias("key"))
@@ -170,7 +174,8 @@ def similar_lines(docs: DataFrame, edits: int = EDITS, least_length: int = LEAST
     crowded = small_side(staged(shared.groupBy("key").count().where(F.col("count") > CROWD).select("key")))
     met = shared.join(crowded, "key", "left_anti").join(searched, "key").where("a != b")
     pairs = staged(met.select("a", "b").distinct())
-    crowds = staged(shared.union(searched).join(crowded, "key", "left_semi").select("key", F.col("a").alias("line_id")).distinct())
+    members = shared.union(searched).join(crowded, "key", "left_semi").select("key", F.col("a").alias("line_id")).distinct()
+    crowds = staged(staged(members).join(distinct.select("line_id", "copies"), "line_id"))
     wanted = staged(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).union(crowds.select("line_id")).distinct())
     texts = staged(lines.join(small_side(wanted), "line_id").select("line_id", "line").dropDuplicates(["line_id"]))
     links = _close(pairs, texts, edits)
