@@ -351,10 +351,8 @@ def landing_quarantine(spark: SparkSession, tables_dir: str, feed: str = MENU) -
 
 def latest_listings(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
     """Merge both feeds into the current-listings table and return its contents."""
-    path = table_path or os.path.join(work_root(spark), "current_listings", _scope(tables_dir))
-    table = listing_ops.listings_table(spark, path)
-    menu, rule = _feeds(spark, tables_dir)
-    return listing_ops.merge_captures(table, menu, rule)
+    path = table_path or os.path.join(work_root(spark), "listing_captures", _scope(tables_dir))
+    return listing_ops.merge_captures(*_feeds(spark, tables_dir), path)
 
 
 def current_hours_report(spark: SparkSession, tables_dir: str) -> DataFrame:

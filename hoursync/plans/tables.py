@@ -82,62 +82,3 @@ class VersionedTable:
         entry = self.spark.createDataFrame([(version, path, df.schema.json())], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
         return path
-
-
-BUCKET_LOG_SCHEMA = "bucket int, version string, path string, schema string"
-
-
-class BucketedTable:
-    """A Parquet table split into hash buckets of its key, where a write replaces only some buckets.
-
-    Each write lands in a new version folder partitioned by bucket, and the
-    log records, per bucket written, where its newest contents live.  Readers
-    take each bucket's newest logged folder, so a merge that touches a few
-    buckets rewrites only those, and a failed write is never seen.  The log
-    holds at most one live entry per bucket, so resolving it stays small.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, key: tuple[str, ...], buckets: int = 64):
-        self.spark = spark
-        self.root = root
-        self.key = key
-        self.buckets = buckets
-        self.log_path = os.path.join(root, "log")
-
-    def bucket_of(self):
-        """The bucket of a row, from its key columns."""
-        return F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int")
-
-    def _live(self):
-        try:
-            log = self.spark.read.schema(BUCKET_LOG_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
-            return []
-        newest = log.groupBy("bucket").agg(F.max(F.struct("version", "path", "schema")).alias("v"))
-        return newest.select("bucket", "v.path", "v.schema").collect()
-
-    def exists(self) -> bool:
-        return bool(self._live())
-
-    def read(self, buckets=None) -> DataFrame | None:
-        """Current rows of every bucket, or only of ``buckets``; None when none is committed."""
-        wanted = None if buckets is None else {int(b) for b in buckets}
-        live = [r for r in self._live() if wanted is None or r["bucket"] in wanted]
-        if not live:
-            return None
-        schema = StructType.fromJson(json.loads(live[0]["schema"]))
-        return self.spark.read.schema(schema).parquet(*[r["path"] for r in live])
-
-    def replace_buckets(self, df: DataFrame, buckets) -> str:
-        """Write ``df`` as the new contents of ``buckets``.
-
-        Every row of ``df`` must fall in one of ``buckets``, and every bucket
-        listed must receive rows.
-        """
-        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
-        folder = os.path.join(self.root, "versions", version)
-        df.withColumn("_bucket", self.bucket_of()).write.partitionBy("_bucket").parquet(folder)
-        schema = df.schema.json()
-        entries = [(int(b), version, os.path.join(folder, f"_bucket={int(b)}"), schema) for b in sorted(set(buckets))]
-        self.spark.createDataFrame(entries, BUCKET_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
-        return version

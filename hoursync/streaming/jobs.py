@@ -23,7 +23,6 @@ from hoursync.operators.align import COUNT, align_counted, coalesced_keys, compa
 from hoursync.operators.classify import CLOCKS, REPORT_COLUMNS
 from hoursync.operators.menus import menu_windows
 from hoursync.operators.rules import rule_windows
-from hoursync.plans.tables import BucketedTable
 from hoursync.sources.feeds import FEED_SCHEMA, MENU, RULE
 from hoursync.sources.landing import LOADED_COLUMNS, distinct_lines, judge_lines
 
@@ -126,26 +125,22 @@ def stream_latest_listings(
     checkpoint: str,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Upsert arriving captures of both feeds into the current-listings table.
+    """Keep the current-listings table up to date while captures of both feeds arrive.
 
-    Each batch is merged with the stored rows by the same rule as the batch
-    job, so a capture fetched earlier never overrides a later one however late
-    it arrives, and replaying a batch changes nothing.
+    Each batch appends its listings' latest captures.  The table's readers choose
+    among those by the same rule as the batch job, so a capture fetched earlier
+    never overrides a later one however late it arrives, and replaying a batch
+    changes nothing.
     """
-    table = listings.listings_table(spark, table_root)
     arrivals = _tagged_feeds(spark, menu_dir, rule_dir, files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         menu = listings.listing_captures(batch.where(F.col("feed") == MENU), MENU)
         rule = listings.listing_captures(batch.where(F.col("feed") == RULE), RULE)
-        arrivals_now = menu.unionByName(rule).persist()
-        try:
-            listings.merge_into(table, arrivals_now)
-        finally:
-            arrivals_now.unpersist()
+        listings.append_captures(menu.unionByName(rule), table_root)
 
     _run(arrivals, handle, checkpoint)
-    return table.read()
+    return listings.current_listings(spark, table_root)
 
 
 # Feed captures -> labelled pairing.
@@ -274,40 +269,31 @@ def stream_hours_changes(
     table_root: str,
     checkpoint: str,
     files_per_batch: int | None = None,
-    buckets: int = 64,
 ) -> DataFrame:
-    """Keep the window changes between consecutive captures current while captures arrive.
-
-    Each batch parses its captures once into light rows (identity and window
-    array) and merges them into a capture store bucketed by listing; a capture
-    stored again is kept once.  The changes of every bucket the batch touched
-    are then recomputed from the stored rows and replace that bucket of the
-    changes table.  A late capture that falls between two known captures
-    therefore replaces the pair it splits, and replaying a batch changes
-    nothing.  The result equals :func:`hoursync.operators.history.hours_changes`
-    over every capture received so far.
+    """The window changes between consecutive captures, kept current while captures arrive.
+
+    Each batch parses its captures once and appends them as light rows: identity
+    and window array.  Changes are derived from all light rows when they are
+    read, so a batch costs what arrives, however long the history is, a late
+    capture splits the pair that it falls into, and a capture that is stored
+    again changes nothing.  The result equals
+    :func:`hoursync.operators.history.hours_changes` over every capture
+    received so far.
     """
-    store = BucketedTable(spark, os.path.join(table_root, "captures"), history.LISTING, buckets)
-    found = BucketedTable(spark, os.path.join(table_root, "changes"), history.LISTING, buckets)
+    hours_path = os.path.join(table_root, "capture_hours")
     arrivals = _tagged_feeds(spark, menu_dir, rule_dir, files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         menu = history.capture_hours(batch.where(F.col("feed") == MENU), MENU)
         rule = history.capture_hours(batch.where(F.col("feed") == RULE), RULE)
-        fresh = menu.unionByName(rule).checkpoint()
-        touched = [r[0] for r in fresh.select(store.bucket_of()).distinct().collect()]
-        if not touched:
-            return
-        stored = store.read(touched)
-        merged = fresh if stored is None else stored.unionByName(fresh)
-        store.replace_buckets(merged.dropDuplicates(list(history.CAPTURE)), touched)
-        changes = history.keyed_changes(store.read(touched)).checkpoint()
-        changed = [r[0] for r in changes.select(found.bucket_of()).distinct().collect()]
-        if changed:
-            found.replace_buckets(changes, changed)
+        menu.unionByName(rule).write.mode("append").partitionBy("feed").parquet(hours_path)
 
     _run(arrivals, handle, checkpoint)
-    result = found.read()
-    if result is None:
-        return spark.createDataFrame([], history.CHANGES_SCHEMA)
-    return result.drop("name_key")
+    # The schema is that of no captures at all, as no batch may have arrived yet.
+    nothing = spark.createDataFrame([], FEED_SCHEMA)
+    schema = history.capture_hours(nothing, MENU).schema
+    try:
+        hours = spark.read.schema(schema).parquet(hours_path)
+    except AnalysisException:
+        hours = spark.createDataFrame([], schema)
+    return history.changes_between_captures(hours)

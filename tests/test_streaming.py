@@ -101,13 +101,13 @@ def test_stream_hours_changes_splits_pairs_for_late_captures(spark, scratch):
     rules = feed(spark, [("k", "B", rule_payload([rule()]), T, T), ("k", "B", rule_payload([]), T + timedelta(days=1), T + timedelta(days=1))])
     _drop(first, menu_dir, "f1")
     _drop(rules, rule_dir, "f1")
-    streams.stream_hours_changes(spark, _files(menu_dir), _files(rule_dir), table, ckpt, buckets=4)
+    streams.stream_hours_changes(spark, _files(menu_dir), _files(rule_dir), table, ckpt)
     # A capture fetched between the two known ones arrives late, and the
     # first file arrives again under a new name.
     late = feed(spark, [("k", "b", ten, T + timedelta(days=1), T + timedelta(days=9))])
     _drop(late, menu_dir, "f2")
     _drop(first, menu_dir, "f3")
-    got = streams.stream_hours_changes(spark, _files(menu_dir), _files(rule_dir), table, ckpt, buckets=4)
+    got = streams.stream_hours_changes(spark, _files(menu_dir), _files(rule_dir), table, ckpt)
     expected = hours_changes(first.unionByName(late), rules)
     assert bag(got) == bag(expected)
     menu_rows = sorted((r.fetched_at, r.previous_fetched_at, r.change) for r in got.collect() if r.feed == "menu")

@@ -39,14 +39,17 @@ def test_latest_capture_wins_regardless_of_load_order(spark):
 
 def test_merge_is_idempotent_and_never_goes_back(spark, scratch):
     t = datetime(2026, 9, 10)
-    table = listings.listings_table(spark, os.path.join(scratch, "listings"), buckets=4)
-    first = feed(spark, [("k", "B", menu_payload([block()]), t + timedelta(days=2), t + timedelta(days=2))])
+    root = os.path.join(scratch, "listings")
+    timeless = ("k", "T", menu_payload([block()]), None, None)
+    first = feed(spark, [("k", "B", menu_payload([block()]), t + timedelta(days=2), t + timedelta(days=2)), timeless])
     older = feed(spark, [("k", "b", menu_payload([block("10:00")]), t, t + timedelta(days=40))])
-    listings.merge_captures(table, first, first.limit(0))
-    once = sorted(tuple(r) for r in table.read().collect())
-    listings.merge_captures(table, first, first.limit(0))
-    listings.merge_captures(table, older, older.limit(0))
-    assert sorted(tuple(r) for r in table.read().collect()) == once
+    nothing = first.limit(0)
+    assert listings.merge_captures(nothing, nothing, root).collect() == []
+    once = sorted(tuple(r) for r in listings.merge_captures(first, nothing, root).collect())
+    assert len(once) == 2
+    assert sorted(tuple(r) for r in listings.merge_captures(first, nothing, root).collect()) == once
+    assert spark.read.parquet(root).count() == 2
+    assert sorted(tuple(r) for r in listings.merge_captures(older, nothing, root).collect()) == once
 
 
 def test_current_report_uses_latest_capture_only(spark):
@@ -83,17 +86,12 @@ def test_current_report_equals_report_over_latest_listings(spark, data_root, sf)
     assert Counter(tuple(r) for r in listings.current_hours_report(menu, rule_feed).collect()) == expected
 
 
-def test_bucketed_merge_rewrites_only_touched_buckets(spark, scratch):
-    from hoursync.plans.tables import BUCKET_LOG_SCHEMA
-
+def test_appended_captures_leave_other_listings_alone(spark, scratch):
     t = datetime(2026, 9, 10)
-    table = listings.listings_table(spark, os.path.join(scratch, "bucketed"), buckets=16)
-    rows = [(f"k{i}", f"Brand {i}", menu_payload([block()]), t, t) for i in range(40)]
-    listings.merge_captures(table, feed(spark, rows), feed(spark, rows).limit(0))
-    log = spark.read.schema(BUCKET_LOG_SCHEMA).parquet(table.log_path)
-    first_entries = log.count()
+    root = os.path.join(scratch, "listings")
+    rows = feed(spark, [(f"k{i}", f"Brand {i}", menu_payload([block()]), t, t) for i in range(40)])
     newer = feed(spark, [("k3", "brand 3", menu_payload([block("10:00")]), t + timedelta(days=1), t + timedelta(days=1))])
-    listings.merge_captures(table, newer, newer.limit(0))
-    assert spark.read.schema(BUCKET_LOG_SCHEMA).parquet(table.log_path).count() == first_entries + 1
-    current = {r.b_name: r.fetched_at for r in table.read().collect()}
+    for df in (rows, newer, rows):
+        listings.append_captures(listings.listing_captures(df, "menu"), root)
+    current = {r.b_name: r.fetched_at for r in listings.current_listings(spark, root).collect()}
     assert len(current) == 40 and current["k3"] == t + timedelta(days=1) and current["k4"] == t
