@@ -64,25 +64,20 @@ def numbered(df: DataFrame, order: Sequence[str], name: str = "position") -> Dat
 
     Rows are range-partitioned and sorted, so no task sees more than its own
     run, however often one value occurs.  A task's first place is the number of
-    rows in the tasks before it, from one count per task.
+    rows in the tasks before it, from one count per task.  Columns of ``df``
+    may have any names but ``name``.
     """
-    tied = df.withColumn("_tie", F.monotonically_increasing_id())
-    keys = [*order, "_tie"]
+    keys = [F.col("row")[c] for c in order] + [F.col("tie")]
     runs = staged(
-        tied.repartitionByRange(*keys)
+        df.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("tie"))
+        .repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
-        .withColumn("_task", F.spark_partition_id())
-        .withColumn("_row", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
-    )
-    before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    starts = runs.groupBy("_task").count().select(
-        "_task", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start")
-    )
-    return (
-        runs.join(F.broadcast(starts), "_task")
-        .withColumn(name, F.col("_start") + F.col("_row"))
-        .drop("_task", "_row", "_start", "_tie")
+        .select("row", F.spark_partition_id().alias("task"), F.monotonically_increasing_id().alias("id"))
     )
+    before = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = runs.groupBy("task").count().select("task", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    place = F.col("start") + F.col("id").bitwiseAND(F.lit((1 << 33) - 1))
+    return runs.join(F.broadcast(starts), "task").select("row.*", place.alias(name))
 
 
 def components(links: DataFrame) -> DataFrame:

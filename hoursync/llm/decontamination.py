@@ -1,21 +1,27 @@
 """Finds documents that contain items of a benchmark, word for word or nearly so.
 
 Every window of a document as long as an item gets a 64-bit SimHash of its
-five-word shingles.  Fingerprints are cut into one block more than the bits in
-which they may differ, so any two within that radius agree in a block, and a
-table for each block finds all of them.  Windows found are then compared by
-exact similarity of their shingle sets.
+five-word shingles.  Fingerprints are cut into four blocks.  Any two that differ
+in at most 15 bits differ in at most three bits of some block, so a table for
+each block, which lists every item under all values that are near its own, finds
+all of them.  Windows found are then compared by exact similarity of their
+shingle sets.
 
 That is done twice: with all shingles alike, and with those that several items
 share weighing less, so that an item is also found by what only it says.
 Either similarity is enough.  Weights are counted over the whole benchmark.
 
 Windows without any shingle of the benchmark have a similarity of zero and are
-passed over.  A document is read in stretches, so memory doesn't grow with it.
+passed over.  Of a long document only the hashes are held as a whole; windows
+are fingerprinted and looked up in stretches.
+
+Items of fewer than five words have no shingle; they are found word for word.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 from itertools import batched
@@ -31,14 +37,22 @@ WORDS = 5
 SIMILARITY = 0.8
 #: Bits in which fingerprints may differ: sets this similar differ in 9 to 10 of 64 on average.
 RADIUS = 15
-BLOCK_BITS = 4
-#: Items that are searched for in one pass over the documents.
-ITEMS = 20_000
+BLOCK_BITS = 16
+BLOCKS = 64 // BLOCK_BITS
+#: Items that are searched for in one pass over the documents: at most 350 MB of tables per worker.
+ITEMS = 10_000
+#: Pairs of a window and an item whose fingerprints are compared at once.
+PAIRS = 1 << 20
 #: Shingles of a document that are held at once.
 STRETCH = 1 << 15
 MATCHES = "doc_id long, item_id long, similarity double, first_word long, words int"
 
 _BITS = np.arange(64, dtype=np.uint64)
+_CHANGES = np.arange(1 << BLOCK_BITS, dtype=np.uint16)
+#: Changes of a block by as many bits as some block of two near fingerprints differs in at most.
+_CHANGES = _CHANGES[np.bitwise_count(_CHANGES) <= RADIUS // BLOCKS]
+#: A table of fingerprints: all of them, and for each block the sorted values near them with their items.
+Table = tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]
 
 
 class BenchmarkIndex:
@@ -50,8 +64,15 @@ class BenchmarkIndex:
 
     def __init__(self, items: list[tuple[int, str | None]], shared: np.ndarray, holders: np.ndarray):
         self.shared, self.weight = shared, 1.0 / holders
-        hashed = [(i, shingle_hashes(word_hashes(text, PUNCTUATION), WORDS)) for i, text in items]
-        hashed = [(i, h) for i, h in hashed if len(h)]
+        #: Items of few words: {words: {hash of them all: item ids}}.
+        self.short: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
+        hashed = []
+        for i, text in items:
+            words = word_hashes(text, PUNCTUATION)
+            if len(words) >= WORDS:
+                hashed.append((i, shingle_hashes(words, WORDS)))
+            elif len(words):
+                self.short[len(words)][int(shingle_hashes(words, WORDS)[0])].append(i)
         distinct = [np.unique(h) for _, h in hashed]
         self.known = np.unique(np.concatenate([*distinct, np.zeros(0, np.uint64)]))
         self.maybe = np.zeros(1 << 20, dtype=bool)
@@ -61,8 +82,9 @@ class BenchmarkIndex:
             own = [(i, h) for i, h in hashed if len(h) == length]
             weights = [self.weights(h) for _, h in own]
             plain = self.table([self.fingerprint(h, np.ones(length)) for _, h in own])
-            weighted = self.table([self.fingerprint(h, w) for (_, h), w in zip(own, weights, strict=True)])
-            self.by_length[length] = (own, plain, weighted, any((w < 1).any() for w in weights))
+            shares = any((w < 1).any() for w in weights)
+            weighted = self.table([self.fingerprint(h, w) for (_, h), w in zip(own, weights, strict=True)]) if shares else plain
+            self.by_length[length] = (own, plain, weighted, shares)
         self.longest = max(self.by_length, default=0)
 
     def weights(self, shingles: np.ndarray) -> np.ndarray:
@@ -85,12 +107,15 @@ class BenchmarkIndex:
         return cls.of_sums(cls.sums(shingles, weights), len(shingles), np.zeros(1, np.int64))[0]
 
     @classmethod
-    def table(cls, prints: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        """The fingerprints, and for each block and value which of them have it."""
+    def table(cls, prints: list[int]) -> Table:
+        """The fingerprints, and for each block which of them are near each value."""
         prints = np.array(prints, dtype=np.uint64)
-        blocks = cls.blocks(prints)
-        has = np.stack([blocks[:, b, None] == np.arange(1 << BLOCK_BITS) for b in range(RADIUS + 1)])
-        return prints, has.transpose(0, 2, 1)
+        blocks = []
+        for b in range(BLOCKS):
+            near = (cls.block(prints, b)[:, None] ^ _CHANGES).ravel()
+            order = np.argsort(near, kind="stable")
+            blocks.append((near[order], (order // len(_CHANGES)).astype(np.int32)))
+        return prints, blocks
 
     @staticmethod
     def sums(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -104,9 +129,8 @@ class BenchmarkIndex:
         return np.packbits(above, axis=1, bitorder="little").view("<u8")[:, 0]
 
     @staticmethod
-    def blocks(prints: np.ndarray) -> np.ndarray:
-        shifts = np.arange(0, 64, BLOCK_BITS, dtype=np.uint64)
-        return ((prints[:, None] >> shifts) & np.uint64((1 << BLOCK_BITS) - 1)).astype(np.int64)
+    def block(prints: np.ndarray, b: int) -> np.ndarray:
+        return (prints >> np.uint64(b * BLOCK_BITS)).astype(np.uint16)
 
     def similarity(self, a: np.ndarray, b: np.ndarray) -> float:
         """Jaccard similarity of two shingle sets, plain or weighted, whichever is greater."""
@@ -118,8 +142,15 @@ class BenchmarkIndex:
 
     def search(self, text: str | None) -> dict[int, tuple[float, int, int]]:
         """The items in a text: {item_id: (similarity, first word, words)}, the best window of each."""
-        shingles = shingle_hashes(word_hashes(text, PUNCTUATION), WORDS)
+        words = word_hashes(text, PUNCTUATION)
         best: dict[int, tuple[float, int, int]] = {}
+        for size, items in self.short.items():
+            if len(words) >= size:
+                runs = shingle_hashes(words, size)
+                at = np.flatnonzero(np.isin(runs, np.array([*items], dtype=np.uint64)))
+                for start in at[::-1].tolist():
+                    best |= dict.fromkeys(items[int(runs[start])], (1.0, start, size))
+        shingles = shingle_hashes(words, WORDS)
         if not len(shingles) or not self.longest:
             return best
         hits = self.contains(shingles)
@@ -142,26 +173,38 @@ class BenchmarkIndex:
             if size < SIMILARITY * length / 2:
                 continue
             starts = np.flatnonzero(near[size:] > near[: len(near) - size])
-            met = self._close(self.of_sums(plain_sums, size, starts), starts, *plain)
+            met = self._close(self.of_sums(plain_sums, size, starts), starts, plain)
             # Without shared shingles on either side, both fingerprints are the same.
             other = starts if shares else starts[light[starts + size] > light[starts]]
             if len(other):
-                met |= self._close(self.of_sums(weighted_sums, size, other), other, *weighted)
+                met |= self._close(self.of_sums(weighted_sums, size, other), other, weighted)
             for start, i in sorted(met):
                 item_id, theirs = own[i]
                 alike = self.similarity(shingles[start : start + size], theirs)
                 if alike >= SIMILARITY and alike > best.get(item_id, (0.0,))[0]:
                     best[item_id] = (alike, at + start, size + WORDS - 1)
 
-    def _close(self, windows: np.ndarray, starts: np.ndarray, prints: np.ndarray, has: np.ndarray) -> set[tuple[int, int]]:
+    def _close(self, windows: np.ndarray, starts: np.ndarray, table: Table) -> set[tuple[int, int]]:
         """(start, item) of all windows whose fingerprints are within the radius of an item's."""
-        blocks = self.blocks(windows)
-        found = np.zeros((len(windows), len(prints)), dtype=bool)
-        for b in range(RADIUS + 1):
-            found |= has[b, blocks[:, b]]
-        window, item = np.nonzero(found)
-        close = np.bitwise_count(windows[window] ^ prints[item]) <= RADIUS
-        return set(zip(starts[window[close]].tolist(), item[close].tolist(), strict=True))
+        prints, blocks = table
+        met: set[tuple[int, int]] = set()
+        for b, (near, items) in enumerate(blocks):
+            values = self.block(windows, b)
+            first = np.searchsorted(near, values)
+            number = np.searchsorted(near, values, side="right") - first
+            total = np.cumsum(number)
+            at = 0
+            while at < len(windows):
+                before = total[at] - number[at]
+                end = max(at + 1, int(np.searchsorted(total, before + PAIRS, side="right")))
+                n = number[at:end]
+                window = np.repeat(np.arange(at, end), n)
+                place = np.arange(len(window)) - np.repeat(total[at:end] - n - before, n)
+                item = items[first[window] + place]
+                close = np.bitwise_count(windows[window] ^ prints[item]) <= RADIUS
+                met.update(zip(starts[window[close]].tolist(), item[close].tolist(), strict=True))
+                at = end
+        return met
 
 
 def shared_shingles(items: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -184,7 +227,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each document and benchmark item that it contains.
 
     Case, white space and ASCII punctuation don't count.  An item of fewer
-    than five words is only found as a whole document.  NULL and empty texts,
+    than five words is found wherever its words stand in a row; ``words`` tells
+    such matches, which may be chance, from longer ones.  NULL and empty texts,
     on either side, match nothing; equal rows of ``docs`` each give their rows.
     The benchmark is searched for in blocks of ``ITEMS`` items, one pass each.
     """
@@ -194,9 +238,22 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, found or [_search(docs, [], shared)])
 
 
+_HELD: dict[str, BenchmarkIndex] = {}
+
+
+def _index(name: str, items: list[tuple[int, str | None]], shared: tuple[np.ndarray, np.ndarray]) -> BenchmarkIndex:
+    """The worker's one index, shared by the tasks that it runs for the same items."""
+    if name not in _HELD:
+        _HELD.clear()
+        _HELD[name] = BenchmarkIndex(items, *shared)
+    return _HELD[name]
+
+
 def _search(docs: DataFrame, items: list[tuple[int, str | None]], shared: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    name = uuid.uuid4().hex
+
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index = BenchmarkIndex(items, *shared)
+        index = _index(name, items, shared)
         for batch in batches:
             rows = [
                 (doc_id, item_id, *match)

@@ -23,8 +23,9 @@ BUCKETS = 1 << 14
 OVERLAP = 3
 #: Pages that a group's parent counts for when its own languages are estimated.
 PARENT_PAGES = 5.0
-TAGS = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>"
-DECLARED = r"""(?i)<html\b[^>]*?\blang\s*=\s*["']?([a-z]{2,3})"""
+#: What is never closed runs to the end of the page, so no part of a page is read twice.
+TAGS = r"(?is)<(script|style)\b(?:.*?</\1\s*>|.*+)|<!--(?:.*?-->|.*+)|<[a-z/!?][^>]*+>?"
+DECLARED = r"""(?i)<html\b[^<>]*?\blang\s*=\s*["']?([a-z]{2,3})"""
 
 
 def _triples(text: str | None) -> np.ndarray:

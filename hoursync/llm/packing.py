@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoursync.llm.common import numbered, staged
+from hoursync.llm.common import free_name, numbered, staged
 from hoursync.llm.tokens import word_tokens
 
 SIZE = 4096
@@ -225,25 +225,28 @@ def pack(cut: DataFrame, size: int = SIZE) -> DataFrame:
     """``cut`` with the ``sequence_id`` and the ``offset`` of every piece.
 
     ``cut`` has a ``length`` from 1 to ``size`` and any other columns, which
-    pass through.  Every row is placed once, equal rows too; no rows give none.
-    Offsets within a sequence start at 0 and leave no gaps.
+    pass through; columns named ``sequence_id`` or ``offset`` are replaced.
+    Every row is placed once, equal rows too; no rows give none.  Offsets within
+    a sequence start at 0 and leave no gaps.
     """
-    ordered = numbered(staged(cut), ["length"], "_place")
+    cut = cut.drop("sequence_id", "offset")
+    place = free_name(cut, "place")
+    ordered = numbered(staged(cut), ["length"], place)
     counts = Counter({r["length"]: r["count"] for r in ordered.groupBy("length").count().collect()})
     names = [*cut.columns, "sequence_id", "offset"]
     if not counts:
-        return ordered.select(*cut.columns, F.col("_place").alias("sequence_id"), F.col("_place").alias("offset"))
+        return ordered.select(*cut.columns, F.col(place).alias("sequence_id"), F.col(place).alias("offset"))
     places, firsts, copies, offsets = _places(counts, complete(counts, size))
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            at = np.searchsorted(places, batch["_place"], side="right") - 1
-            rank = batch["_place"].to_numpy() - places[at]
+            at = np.searchsorted(places, batch[place], side="right") - 1
+            rank = batch[place].to_numpy() - places[at]
             batch["sequence_id"] = firsts[at] + rank // copies[at]
             batch["offset"] = offsets[at] + rank % copies[at] * batch["length"]
             yield batch[names]
 
-    schema = ordered.drop("_place").withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")}).schema
+    schema = ordered.drop(place).withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")}).schema
     return ordered.mapInPandas(find, schema)
 
 

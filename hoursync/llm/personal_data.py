@@ -33,14 +33,14 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 NETWORK = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-USER_AND_HOST = re.compile(r"[A-Za-z0-9._~%!$&'*+,;=:-]{1,256}@[A-Za-z0-9.-]{1,253}")
-CONTACT = re.compile(r"\+?[A-Za-z0-9][A-Za-z0-9._%+@-]{2,252}[A-Za-z0-9]")
+USER_AND_HOST = re.compile(r"[A-Za-z0-9._~%!$&'*+,;=:-]++@[A-Za-z0-9.-]{1,253}")
+CONTACT = re.compile(r"\+?[A-Za-z0-9][A-Za-z0-9._%+@-]{2,}[A-Za-z0-9]")
 #: Two to four letters and digits, one digit at least; between such groups, four capitals may stand.
 GROUP = r"(?=[A-Za-z]*[0-9])[A-Za-z0-9]{2,4}(?![A-Za-z0-9_-])"
 GROUPS = rf"{GROUP}(?: (?:[A-Z]{{4}} )?{GROUP}){{1,15}}(?: [0-9](?![A-Za-z0-9_-]))?"
 IDENTIFIER = re.compile(
     r"(?: ?(?i:no|number|id|is)\b\.?){0,2} ?[:=#]? ?[\"']?"
-    rf"({GROUPS}|[A-Za-z0-9][A-Za-z0-9_-]{{5,127}}(?![A-Za-z0-9_-]))"
+    rf"({GROUPS}|[A-Za-z0-9][A-Za-z0-9_-]{{5,}}+)"
 )
 
 
@@ -84,17 +84,19 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
         if found and (not spans[kind] or spans[kind][-1][1] <= found[0]):
             spans[kind].append(found)
 
+    read = 0
     # The dotted capital I is the only letter whose lower case is longer, which would move what follows.
     for last, (anchor, size) in _anchors().iter(text.replace("\u0130", "I").lower()):
         after = last + 1
         if anchor == "@":
             add("email", _email(text, last, spans["email"][-1][1] if spans["email"] else 0))
         elif anchor == "scheme":
-            if text.startswith(SCHEMES, after - size):
-                rest = (USER_AND_HOST if text[last] == "/" else CONTACT).match(text, after)
-                add("address", rest and (after, rest.end()))
-        elif after == size or not text[after - size - 1].isalnum():
+            rest = (USER_AND_HOST if text[last] == "/" else CONTACT).match(text, after)
+            add("address", rest and (after, rest.end()))
+        elif after >= read and (after == size or not text[after - size - 1].isalnum()):
             value = IDENTIFIER.match(text, after)
+            # Words inside what was just read announce nothing new, and a long run is read only once.
+            read = value.end() if value else read
             if value and len(value[1].replace(" ", "")) >= 6 and any(c in "0123456789" for c in value[1]):
                 add("account", value.span(1))
     for m in NETWORK.finditer(text):

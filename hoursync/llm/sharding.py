@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoursync.llm.common import numbered, small_side, staged
+from hoursync.llm.common import free_name, numbered, small_side, staged
 
 #: Bits for each dimension: 32 steps.
 BITS = 5
@@ -77,22 +77,21 @@ def hilbert_index(dimensions: Sequence[Column], bits: int = BITS) -> Column:
     return _named(point, lambda p: _named(gray(p), lambda g: _named(flip(g), lambda f: across(g, f))))
 
 
-def _with_steps(df: DataFrame, column: str, bits: int) -> DataFrame:
-    """``df`` with the column's step, of 2^``bits``, in a new column; NULL is on the first.
+def _with_steps(df: DataFrame, column: str, name: str, bits: int) -> DataFrame:
+    """``df`` with the column's step, of 2^``bits``, in the new column ``name``; NULL is on the first.
 
     Numbers are cut at their quantiles.  Other values are ranked among the
     distinct values, so that equal values share a step and order is kept.
     """
-    steps, name = 1 << bits, f"_{column}"
+    steps = 1 << bits
     if dict(df.dtypes)[column] in ("int", "bigint", "double", "float", "smallint", "tinyint"):
         cuts = [i / steps for i in range(1, steps)]
         bounds = df.agg(F.percentile_approx(column, cuts)).first()[0] or []
         below = F.filter(F.array(*map(F.lit, bounds)), lambda b: b < F.col(column)) if bounds else F.array()
         return df.withColumn(name, F.when(F.col(column).isNull(), 0).otherwise(F.size(below)))
     values = staged(df.select(column).where(F.col(column).isNotNull()).distinct())
-    ranked = numbered(values, [column], "_at").select(
-        column, F.floor(F.col("_at") * steps / max(values.count(), 1)).alias(name)
-    )
+    at = free_name(values, "at")
+    ranked = numbered(values, [column], at).select(column, F.floor(F.col(at) * steps / max(values.count(), 1)).alias(name))
     return df.join(small_side(staged(ranked)), column, "left").fillna(0, [name])
 
 
@@ -101,18 +100,21 @@ def shard_rows(df: DataFrame, by: Sequence[str], shards: int, bits: int = BITS)
 
     Shards hold equal numbers of rows, at most one apart.  Every row gets a
     place of its own, equal rows too; with fewer rows than shards some stay
-    empty.  All columns pass through, so keep to those that are needed.
+    empty.  All columns pass through, so keep to those that are needed; columns
+    named ``shard`` or ``slot`` are replaced.
     """
     rows = staged(df)
     total = rows.count()
+    steps = []
     for column in by:
-        rows = _with_steps(rows, column, bits)
-    keys = [f"_{column}" for column in by]
-    placed = numbered(rows.withColumn("_curve", hilbert_index([F.col(k) for k in keys], bits)), ["_curve", *by], "_at")
-    first = F.expr(f"(shard * {total} + {shards - 1}) div {shards}")
-    return placed.withColumn("shard", F.expr(f"_at * {shards} div {max(total, 1)}").cast("int")).withColumn(
-        "slot", F.col("_at") - first
-    ).select(*df.columns, "shard", "slot")
+        steps.append(free_name(rows, f"{column}_step"))
+        rows = _with_steps(rows, column, steps[-1], bits)
+    curve, at = free_name(rows, "curve"), free_name(rows, "at")
+    placed = numbered(rows.withColumn(curve, hilbert_index([F.col(s) for s in steps], bits)), [curve, *by], at)
+    shard = F.expr(f"{at} * {shards} div {max(total, 1)}")
+    first = F.call_function("div", shard * total + (shards - 1), F.lit(shards).cast("long"))
+    kept = [c for c in df.columns if c.lower() not in ("shard", "slot")]
+    return placed.select(*kept, shard.cast("int").alias("shard"), (F.col(at) - first).alias("slot"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

@@ -32,3 +32,15 @@ def test_announced_identifiers_are_found(before, value):
 @pytest.mark.parametrize("text", ["Account 1234 with us", "ACCOUNT 1234 WITH US", "Token 12 34", "Password: none of these"])
 def test_other_words_are_not_identifiers(text):
     assert find_spans(text) == []
+
+
+def test_long_identifiers_and_schemes_in_capitals_are_found():
+    key = "a1" * 5_000
+    text = f"api_key={key} and Tel:+15550100 or HTTPS://{'p' * 300}@example.org/"
+    assert [(kind, text[a:b]) for kind, a, b in find_spans(text) if kind in ("account", "address")] == [
+        ("address", "+15550100"), ("address", f"{'p' * 300}@example.org"), ("account", key),
+    ]
+
+
+def test_runs_full_of_cues_are_read_once():
+    assert find_spans("secret=x" + "_token" * 200_000) == []

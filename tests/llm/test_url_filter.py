@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from hoursync.llm import url_filter
@@ -36,3 +38,12 @@ def test_aliases_of_blocked_pages_are_blocked(spark):
     rows = [(1, "http://Bad.net/p?a=1&b=2", None), (2, "http://site.com/", CANONICAL.format("//BAD.net/p?a=1&amp;b=2"))]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     assert {r.page_id: r.verdict for r in url_filter.judged_pages(pages).collect()} == {1: "block", 2: "block"}
+
+
+def test_pages_of_unclosed_tags_are_read_once(spark):
+    unclosed = [opening * 100_000 for opening in ("<link ", "<meta ", "<meta http-equiv=refresh ", "<link rel=canonical ")]
+    unclosed.append("<meta http-equiv=refresh " + "content=" * 100_000)
+    pages = spark.createDataFrame([(n, "http://a.b/", html) for n, html in enumerate(unclosed)], "page_id long, url string, html string")
+    started = time.monotonic()
+    assert {r.verdict for r in url_filter.judged_pages(pages).collect()} == {"allow"}
+    assert time.monotonic() - started < 60
