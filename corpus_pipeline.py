@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hoursync.llm import decontamination, line_dedup, near_dedup, packing, quality_rules
 from hoursync.llm.common import without
@@ -35,9 +36,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Without the documents that contain an item of the benchmark."""
+    """Without the documents that contain an item of the benchmark.
+
+    Matches of fewer than five words don't count: such phrases are common in clean text.
+    """
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return without(docs, decontamination.benchmark_matches(docs, benchmark))
+    found = decontamination.benchmark_matches(docs, benchmark)
+    return without(docs, found.where(F.col("words") >= decontamination.WORDS))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
