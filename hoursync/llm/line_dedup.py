@@ -52,10 +52,18 @@ def _segment(length: Column, parts: int, i: Column) -> tuple[Column, Column]:
     return size * i + F.greatest(i - whole, F.lit(0)) + 1, size + F.when(i >= whole, 1).otherwise(0)
 
 
-def _moves(length_change: int, edits: int) -> Iterator[tuple[int, int]]:
-    """How far two segments can have moved, in order, in a line with that many more (or fewer) characters."""
+def _moves(d: int, i: int, j: int, edits: int) -> Iterator[tuple[int, int]]:
+    """How far segments i < j can have moved in a line with ``d`` more characters, if they are the first two untouched.
+
+    Every segment before i and between the two then holds an edit at least.  What
+    is inserted between segments counts as an edit of the one before it, or of
+    the first, so nothing moves where no other segment lies in between.
+    """
     for first, second in product(range(-edits, edits + 1), repeat=2):
-        if abs(first) + abs(second - first) + abs(length_change - second) <= edits:
+        shifts = (first, second - first, d - second)
+        others = (i, j - i - 1, edits + 1 - j)
+        possible = all(others[n] or not shifts[n] for n in range(3))
+        if possible and max(i, abs(shifts[0])) + max(j - i - 1, abs(shifts[1])) + abs(shifts[2]) <= edits:
             yield first, second
 
 
@@ -84,8 +92,9 @@ def _keys(line: Column, edits: int) -> tuple[list[Column], list[Column]]:
 def _pair_keys(line: Column, edits: int) -> tuple[Column, Column]:
     """Arrays of keys as of :func:`_keys`, each of two of ``edits`` + 2 segments.
 
-    No more than ``edits`` segments are touched, so two always agree.  The line
-    looked up may be the longer or the shorter one.
+    No more than ``edits`` segments are touched, so two always agree, and it is
+    enough to look for the first two.  The line looked up may be the longer or
+    the shorter one.
     """
     pairs = list(combinations(range(edits + 2), 2))
 
@@ -103,7 +112,7 @@ def _pair_keys(line: Column, edits: int) -> tuple[Column, Column]:
 
         return F.array_distinct(F.transform(every, key))
 
-    moved = [(d, *pair, *moves) for d in range(-edits, edits + 1) for pair in pairs for moves in _moves(d, edits)]
+    moved = [(d, *pair, *moves) for d in range(-edits, edits + 1) for pair in pairs for moves in _moves(d, *pair, edits)]
     return keys([(0, *pair, 0, 0) for pair in pairs]), keys(moved)
 
 

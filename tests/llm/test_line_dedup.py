@@ -64,6 +64,24 @@ def test_repeats_match_brute_force(spark, monkeypatch, crowd):
     assert found == {n for n, g in enumerate(group) if n != g}
 
 
+@pytest.mark.parametrize("edits", [1, 2, 3])
+def test_lines_within_the_edits_agree_in_two_segments(spark, edits):
+    rng = random.Random(edits)
+    pairs = []
+    for _ in range(4000):
+        line = "".join(rng.choices("ab", k=rng.randint(24, 30)))
+        other = list(line)
+        for _ in range(edits):
+            # Ends and borders of segments are where an edit is easily put in the wrong one.
+            at = rng.choice([0, len(other), rng.randrange(len(other))])
+            other[at : at + rng.randint(0, 1)] = rng.choice(["", "x", "a"])
+        pairs.append((line, "".join(other)))
+    df = spark.createDataFrame(pairs, "a string, b string")
+    (stored_a, looked_up_a), (stored_b, looked_up_b) = (line_dedup._pair_keys(F.col(c), edits) for c in "ab")
+    met = F.arrays_overlap(stored_a, looked_up_b) & F.arrays_overlap(stored_b, looked_up_a)
+    assert df.where(~met).collect() == []
+
+
 def test_rows_that_share_a_doc_id_lose_only_repeated_lines(spark):
     rows = [(1, f"{LONG}\nfirst", 1), (2, f"{LONG}\nsecond", 2), (2, "my own line\nthird", 3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, row long").withColumn("_repeated", F.lit(7)).withColumn("marks", F.lit(None).cast("int"))
