@@ -17,9 +17,13 @@ with a single group is done.
 Members of small nodes are compared by one bit of each signature value, in
 blocks.  Each document outside the main group is linked with the one most like
 it, then with the one most like it outside what that has joined, and so on, so a
-cluster needs few links for each document.  Afterwards each is compared with the
-likeliest member of every other group that is still apart.  Every link is
-confirmed on both whole shingle sets.
+cluster needs few links for each document.  Every link is confirmed on both
+whole shingle sets.
+
+Groups that are still apart afterwards may yet have members that are alike.  So
+documents that look alike across groups are gathered in clusters, where the whole
+sets of every two documents of different groups are compared.  Nodes mostly find
+the same clusters, each of which is compared once.
 """
 
 from __future__ import annotations
@@ -151,13 +155,17 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(hashed, "doc_id long, n long, set binary").dropDuplicates(["doc_id"])
 
 
+def _sets_of(wanted: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """:func:`_sets` of the documents whose doc_id is in ``wanted``."""
+    return small_side(staged(_sets(docs.join(small_side(staged(wanted.distinct())), "doc_id"), words)), F.col("n"))
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, words: int, similarity: int) -> DataFrame:
     """The pairs (a, b) whose whole shingle sets are at least ``similarity`` percent alike.
 
     Every text is read and hashed once, however many pairs it is in.
     """
-    wanted = staged(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    sets = small_side(staged(_sets(docs.join(small_side(wanted), "doc_id"), words)), F.col("n"))
+    sets = _sets_of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), docs, words)
 
     def alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -200,13 +208,8 @@ def _grouped(members: DataFrame, groups: DataFrame | None) -> DataFrame:
     return labelled.join(several, "node")
 
 
-def _meet(bits: np.ndarray, groups: np.ndarray, asks: np.ndarray, most: float, every: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Places of likely pairs in different groups, for each document that ``asks``.
-
-    With ``every``, its best partner in each other group.  Else its best partner,
-    after which both groups count as one, until none is left.
-    """
-    found = []
+def _differing(bits: np.ndarray, asks: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Some places that ``asks`` is true for, and in how many bits each differs from every row; until all had their turn."""
     rows = np.flatnonzero(asks)
     step = max(1, 2_000_000 // len(bits))
     for at in range(0, len(rows), step):
@@ -214,12 +217,17 @@ def _meet(bits: np.ndarray, groups: np.ndarray, asks: np.ndarray, most: float, e
         differing = np.zeros((len(some), len(bits)), dtype=np.int16)
         for word in bits.T:
             differing += np.bitwise_count(word[some, None] ^ word)
-        if every:
-            x, y = np.nonzero((differing <= most) & (groups[some, None] != groups))
-            x, y = (v[np.lexsort((differing[x, y], groups[y], x))] for v in (x, y))
-            best = np.r_[True, (x[1:] != x[:-1]) | (groups[y[1:]] != groups[y[:-1]])][: len(x)]
-            found.append((some[x[best]], y[best]))
-            continue
+        yield some, differing
+
+
+def _meet(bits: np.ndarray, groups: np.ndarray, asks: np.ndarray, most: float) -> np.ndarray:
+    """Places of likely pairs in different groups, for each document that ``asks``.
+
+    These are its best partner, after which both groups count as one, and so on
+    until none is left.
+    """
+    found = [np.zeros((2, 0), dtype=np.int64)]
+    for some, differing in _differing(bits, asks):
         joined = groups.copy()
         while True:
             apart = np.where(joined[some, None] != joined, differing, BITS + 1)
@@ -227,9 +235,24 @@ def _meet(bits: np.ndarray, groups: np.ndarray, asks: np.ndarray, most: float, e
             x = np.flatnonzero(apart[np.arange(len(some)), y] <= most)
             if not len(x):
                 break
-            found.append((some[x], y[x]))
+            found.append(np.stack([some[x], y[x]]))
             _join(joined, some[x], y[x])
-    return tuple(np.concatenate(side) for side in zip(*found)) if found else (rows[:0], rows[:0])
+    return np.concatenate(found, axis=1)
+
+
+def _clusters(bits: np.ndarray, groups: np.ndarray, asks: np.ndarray, most: float) -> np.ndarray:
+    """A number for each document, the same for all that likely pairs in different groups connect; -1 without such a pair."""
+    cluster, paired = np.arange(len(bits)), np.zeros(len(bits), dtype=bool)
+    for some, differing in _differing(bits, asks):
+        x, y = np.nonzero((differing <= most) & (groups[some, None] != groups))
+        x = some[x]
+        paired[x] = paired[y] = True
+        while (apart := cluster[x] != cluster[y]).any():
+            x, y = x[apart], y[apart]
+            into = np.arange(len(bits))
+            np.minimum.at(into, np.maximum(cluster[x], cluster[y]), np.minimum(cluster[x], cluster[y]))
+            cluster = into[cluster]
+    return np.where(paired, cluster, -1)
 
 
 def _join(groups: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
@@ -252,38 +275,108 @@ def _join(groups: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
     groups[hit] = new[order][place[hit]]
 
 
-def _pairs_within(members: DataFrame, sketches: DataFrame, similarity: int, every: bool) -> DataFrame:
-    """Likely pairs of different groups in a node, as of :func:`_meet`, for documents outside its main group.
+def _blocks(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Each node's documents with their sketches, once for each block of about ``BLOCK`` outside its main group.
 
-    Those outside are dealt into blocks of about ``BLOCK``, each of which meets
-    the whole node, so that a large node is compared by many tasks.
+    Those of the block ``asks`` for partners in the whole node, so that a large
+    node is compared by many tasks.  Blocks are whole and in order in a partition.
     """
-    most = _most_differing(similarity)
     blocks = F.ceil(F.col("others") / BLOCK).cast("int")
     blocked = members.join(sketches, "doc_id").select(
         "node", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), "doc_id", "group",
         (F.col("group") != F.col("main")).alias("outside"), blocks.alias("blocks"), *_SKETCH,
     )
     asks = (F.col("outside") & (F.pmod(F.xxhash64("doc_id"), "blocks") == F.col("block"))).alias("asks")
-    ordered = blocked.select("node", "block", "doc_id", "group", asks, *_SKETCH).repartition("node", "block").sortWithinPartitions("node", "block")
+    return blocked.select("node", "block", "doc_id", "group", asks, *_SKETCH).repartition("node", "block").sortWithinPartitions("node", "block")
+
+
+def _asking_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[list[pd.DataFrame]]:
+    """The blocks in which any document asks, several at a time."""
+    for whole in _whole_nodes(batches):
+        ends = np.r_[np.flatnonzero(_changes(whole)), len(whole)]
+        asking = np.add.reduceat(whole["asks"].to_numpy(), ends[:-1], dtype=np.int64) > 0
+        yield [whole.iloc[start:end] for start, end in zip(ends[:-1][asking], ends[1:][asking], strict=True)]
+
+
+def _pairs_within(members: DataFrame, sketches: DataFrame, similarity: int) -> DataFrame:
+    """Likely pairs of different groups in a node, as of :func:`_meet`, for documents outside its main group."""
+    most = _most_differing(similarity)
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for blocks in _asking_blocks(batches):
+            found = [np.zeros((2, 0), dtype=np.int64)]
+            for block in blocks:
+                docs, groups, asks = (block[c].to_numpy() for c in ("doc_id", "group", "asks"))
+                found.append(docs[_meet(block[_SKETCH].to_numpy().view(np.uint64), groups, asks, most)])
+            a, b = np.concatenate(found, axis=1)
+            yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    return _blocks(members, sketches).mapInPandas(compare, "a long, b long")
+
+
+def _clusters_within(members: DataFrame, sketches: DataFrame, similarity: int) -> DataFrame:
+    """The documents of each node that likely pairs in different groups connect.
+
+    Columns: ``node``, a hash of the cluster's rows, and doc_id, group and ``asks``.
+    """
+    most = _most_differing(similarity)
+
+    def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for blocks in _asking_blocks(batches):
+            for block in blocks:
+                groups, asks = block["group"].to_numpy(), block["asks"].to_numpy()
+                cluster = _clusters(block[_SKETCH].to_numpy().view(np.uint64), groups, asks, most)
+                found = block.loc[cluster >= 0, ["doc_id", "group", "asks"]]
+                if len(found):
+                    rows = mixed(found["doc_id"].to_numpy().astype(np.uint64) * np.uint64(2) + found["asks"].to_numpy())
+                    _, place = np.unique(cluster[cluster >= 0], return_inverse=True)
+                    sums = np.zeros(place.max() + 1, dtype=np.uint64)
+                    np.add.at(sums, place, rows)
+                    yield found.assign(node=sums[place].view(np.int64))
+
+    return _blocks(members, sketches).mapInPandas(gather, "doc_id long, group long, asks boolean, node long")
+
+
+def _links_between(clusters: DataFrame, docs: DataFrame, words: int, similarity: int) -> DataFrame:
+    """Links (a, b) that connect all groups of each cluster that have members alike.
+
+    The documents that ask are compared with all others of another group, on
+    whole shingle sets, about ``BLOCK`` of those in a task at a time.
+    """
+    blocks = clusters.groupBy("node").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
+    every = F.when(F.col("asks"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))
+    dealt = clusters.join(blocks, "node").select("node", F.explode(every).alias("block"), "doc_id", "group", "asks")
+    ordered = dealt.join(_sets_of(clusters.select("doc_id"), docs, words), "doc_id").repartition("node", "block").sortWithinPartitions("node", "block")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for whole in _whole_nodes(batches):
-            bits = whole[_SKETCH].to_numpy().view(np.uint64)
-            docs, groups, asks = (whole[c].to_numpy() for c in ("doc_id", "group", "asks"))
-            ends = np.r_[np.flatnonzero(_changes(whole)), len(whole)]
-            found = []
-            for start, end in zip(ends, ends[1:]):
-                if asks[start:end].any():
-                    x, y = _meet(bits[start:end], groups[start:end], asks[start:end], most, every)
-                    found.append(np.stack([docs[start + x], docs[start + y]]))
-            if found:
-                a, b = np.concatenate(found, axis=1)
-                yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+        for blocks in _asking_blocks(batches):
+            for block in blocks:
+                ids, groups = block["doc_id"].to_numpy(), block["group"].to_numpy()
+                found = _links(list(block["set"]), groups, block["asks"].to_numpy(), similarity)
+                yield pd.DataFrame([(ids[x], ids[y]) for x, y in found], columns=["a", "b"], dtype=np.int64)
 
     return ordered.mapInPandas(compare, "a long, b long")
 
 
+def _links(sets: list[bytes], groups: np.ndarray, asks: np.ndarray, similarity: int) -> list[tuple[int, int]]:
+    """Places of pairs that are alike, for documents that ask; groups that a pair connects count as one from then on."""
+    sizes = np.array([len(s) // 8 for s in sets])
+    starts = np.r_[0, np.cumsum(sizes)]
+    values, shingles = np.unique(np.frombuffer(b"".join(sets), dtype=np.uint64), return_inverse=True)
+    found, joined = [], groups.copy()
+    for x in np.flatnonzero(asks):
+        own = np.zeros(len(values), dtype=bool)
+        own[shingles[starts[x] : starts[x + 1]]] = True
+        shared = np.add.reduceat(own[shingles], starts[:-1], dtype=np.int64)
+        alike = (100 * shared >= similarity * (sizes[x] + sizes - shared)) & (joined != joined[x])
+        for y in np.flatnonzero(alike):
+            if joined[y] != joined[x]:
+                found.append((x, y))
+                joined[joined == joined[y]] = joined[x]
+    return found
+
+
 def _changes(rows: pd.DataFrame) -> np.ndarray:
     """Whether each row begins another node or block."""
     keys = rows[["node", "block"]].to_numpy()
@@ -320,9 +413,8 @@ def _pairs_with_pivot(members: DataFrame, sketches: DataFrame, similarity: int)
     return best.select(F.col("doc_id").alias("a"), F.col("best.pivot").alias("b"))
 
 
-def _united(pairs: DataFrame, groups: DataFrame | None, docs: DataFrame, words: int, similarity: int) -> DataFrame:
-    """``groups`` with those pairs united that are alike."""
-    links = confirmed(pairs, docs, words, similarity)
+def _united(links: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """``groups`` with those united that ``links`` connect."""
     return staged(components(links if groups is None else links.union(groups)))
 
 
@@ -376,15 +468,16 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, similarity: int = SIMIL
         large = open_nodes.where(~is_small)
         if large.isEmpty():
             break
-        groups = _united(staged(_pairs_with_pivot(large, bits, similarity).distinct()), groups, docs, words, similarity)
+        pairs = staged(_pairs_with_pivot(large, bits, similarity).distinct())
+        groups = _united(confirmed(pairs, docs, words, similarity), groups)
         nodes = _branch(large.select("node", "doc_id").join(members.select("doc_id", "signature"), "doc_id"), 1)
     waiting = reduce(DataFrame.union, small)
-    for every in (False, True):
-        apart = staged(_grouped(waiting, groups))
-        pairs = staged(_pairs_within(apart, bits, similarity, every).distinct())
-        if pairs.isEmpty():
-            break
-        groups = _united(pairs, groups, docs, words, similarity)
+    pairs = staged(_pairs_within(staged(_grouped(waiting, groups)), bits, similarity).distinct())
+    if not pairs.isEmpty():
+        groups = _united(confirmed(pairs, docs, words, similarity), groups)
+        clusters = staged(_clusters_within(staged(_grouped(waiting, groups)), bits, similarity).distinct())
+        if not clusters.isEmpty():
+            groups = _united(_links_between(clusters, docs, words, similarity), groups)
     found = sketches.join(classes, "shingles", "left")
     if groups is not None:
         found = found.join(groups, found["member"] == groups["node"], "left")

@@ -183,3 +183,21 @@ def test_near_copies_of_near_copies_are_one_group(spark):
             group[a] = group[b] = min(group[a], group[b])
     found = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs, words=2).collect()}
     assert found == {**dict(enumerate(group)), 1000: 1000}
+
+
+def test_groups_are_united_by_any_of_their_pairs(spark):
+    # Variants near the least similarity: the pair that looks most alike often isn't, while another one is.
+    rng = random.Random(3)
+    sets, texts, group = [], [], []
+    for family in range(60):
+        base = [rng.choice(WORDS) for _ in range(120)]
+        own = range(12 * family, 12 * family + 12)
+        texts += [" ".join(rng.choice(WORDS) if rng.random() < 0.035 else w for w in base) for _ in own]
+        sets += [frozenset(near_dedup.shingle_set(texts[i], 2).tolist()) for i in own]
+        group += own
+        links = [(a, b) for a in own for b in own if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+        for _ in own:
+            for a, b in links:
+                group[a] = group[b] = min(group[a], group[b])
+    found = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(_docs(spark, [*enumerate(texts)]), words=2).collect()}
+    assert found == dict(enumerate(group))
