@@ -39,7 +39,13 @@ def read_stream(spark: SparkSession, source_dir: str, schema: str, files_per_bat
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, *partition_by: str) -> None:
-    """Write one micro-batch into its own partitions, replacing an earlier attempt."""
+    """Write one micro-batch into its own partitions, replacing an earlier attempt.
+
+    Rows of a partition are brought together first.  Otherwise every task would
+    write a file into every partition, and their number would grow with both.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     (
         df.withColumn(BATCH, F.lit(batch_id).cast("long"))
         .write.mode("overwrite")

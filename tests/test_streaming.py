@@ -137,3 +137,12 @@ def test_stream_loader_takes_late_files_and_files_that_land_again(spark, scratch
         loaded, quarantine = run()
         assert sorted((r.file_name, r.line_no) for r in loaded.collect()) == [("menu/late.jsonl", 1), ("menu/new.jsonl", 1)]
         assert [(r.file_name, r.line_no) for r in quarantine.collect()] == [("menu/late.jsonl", 2)]
+
+
+def test_a_batch_writes_few_files_however_many_tasks_made_it(spark, scratch):
+    path = os.path.join(scratch, "windows")
+    rows = spark.range(0, 400, 1, 8).select("id", (F.col("id") % 4).cast("int").alias("bucket"))
+    streams.write_batch(rows, path, 0, "bucket")
+    files = [name for _, _, names in os.walk(path) for name in names if name.endswith(".parquet")]
+    assert len(files) == 4
+    assert spark.read.parquet(path).count() == 400
