@@ -11,6 +11,7 @@ from datetime import timedelta
 import model
 import pytest
 from helpers import T0, bag, block, feed, menu_payload, rule, rule_payload
+from pyspark.sql import functions as F
 
 from hoursync import jobs
 from hoursync.operators import mismatches, weeks
@@ -194,3 +195,15 @@ def test_unreadable_captures_do_not_end_a_period(spark):
     rules = [("a", "b", rule_payload([rule(end="20:00:00.000")]), T0 + timedelta(hours=1))]
     found = [tuple(r)[2:] for r in mismatches.mismatch_durations(feed(spark, menu), feed(spark, rules)).collect()]
     assert found == [("monday", T0 + timedelta(hours=1), T0 + timedelta(hours=5), 4.0)]
+
+
+def test_windows_of_a_week_never_become_rows_to_sort(spark):
+    days = [(day, open_, open_ + 30) for day in range(7) for open_ in range(0, 1440, 60)]
+    hours = spark.createDataFrame([(f"s{n}", "a", days) for n in range(50)], "slug string, name_key string, hours array<struct<day: int, open: int, close: int>>")
+    closed = hours.withColumn("hours", F.slice("hours", 2, len(days)))
+    found = weeks.open_time_gaps(hours, closed)
+    assert {tuple(r) for r in found.collect()} == {(f"s{n}", "a", "monday", "00:00", "menu", 30) for n in range(50)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    # Only the stretches that are returned become rows, after everything that gathers rows.
+    assert plan.count("Generate") == 1 and plan.index("Generate") < plan.index("Join")
+    assert "Window" not in plan and "Aggregate" not in plan
