@@ -8,17 +8,20 @@ compared, by a banded edit distance.
 
 Segments that very many lines share would make them all meet.  There, lines are
 first compared with one line only, the one that occurs most, and those that match
-form a class.  What stays apart is then looked up among all of them, cut into one
-segment more, of which two must agree.
+form a class.  What stays apart can still be a crowd: lines that each change another
+word of the same passage.  They are told apart by what they add to it, in pairs of
+neighbouring characters, and only those that add something in common meet.
 
 Only hashes travel: a line's text is read again where it is compared.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 from itertools import combinations, product
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +37,9 @@ CROWD = 8
 #: How often the lines of a crowd are compared with one of its largest class.
 ROUNDS = 2
 
+#: Counts by which lines that add something in common are told apart.
+COUNTS = 64
+
 _NUMBER_BITS = 31
 _ID = ("line_id", "check")
 
@@ -116,6 +122,37 @@ def _pair_keys(line: Column, edits: int) -> tuple[Column, Column]:
     return keys([(0, *pair, 0, 0) for pair in pairs]), keys(moved)
 
 
+def _additions(line: str, pivot: str, edits: int) -> list[str]:
+    """The first of a line's pairs of neighbouring characters, in an order that ``pivot`` sets.
+
+    Equal pairs are numbered, so that one more of them counts as another.  First
+    come those that the pivot lacks, and of these the ones that are rare in it.
+
+    An edit takes away two pairs at most.  So of the first 2 * ``edits`` + 1 pairs
+    of two lines within the edits, at least one is the same, whatever the pivot.
+    """
+    known = Counter(map("".join, zip(pivot, pivot[1:])))
+    own = Counter(map("".join, zip(line, line[1:])))
+    first = 2 * edits + 1
+    pairs = sorted((n <= known[pair], known[pair], pair, n) for pair, count in own.items() for n in range(1, count + 1))
+    # Very short lines are filled up with something that all lines have.
+    return [f"{pair}{n}" for *_, pair, n in pairs[:first]] + [str(n) for n in range(first - len(pairs))]
+
+
+def _counts(line: str) -> list[int]:
+    """How many of a line's pairs of neighbouring characters fall on each of some hashes."""
+    counts = [0] * COUNTS
+    for pair, n in Counter(map("".join, zip(line, line[1:]))).items():
+        counts[crc32(pair.encode("utf-8", "surrogatepass")) % COUNTS] += n
+    return counts
+
+
+def _few_lacking(a: str, b: str, edits: int) -> Column:
+    """Whether, by their counts, line ``b`` lacks no more of ``a``'s pairs of characters than the edits can take away."""
+    lacking = F.zip_with(a, b, lambda x, y: F.greatest(x - y, F.lit(0)))
+    return F.aggregate(lacking, F.lit(0), lambda total, n: total + n) <= 2 * edits
+
+
 def _close(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
     """The pairs (a, b) of lines that are at most ``edits`` edits apart."""
     first = texts.select(F.col("line_id").alias("a"), F.col("line").alias("line_a"))
@@ -144,14 +181,28 @@ def _crowd_links(crowds: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
             )
         )
     # Of two lines in different classes, one is outside the largest class of their key.
-    apart = _with_largest(classed, ROUNDS).groupBy("line_id").agg(F.min("class").alias("class"), F.max(F.col("class") != F.col("main")).alias("outside"))
+    apart = _with_largest(classed, ROUNDS).groupBy("line_id", F.col("b").alias("pivot")).agg(
+        F.min("class").alias("class"), F.max(F.col("class") != F.col("main")).alias("outside")
+    )
+    pivots = texts.select(F.col("line_id").alias("pivot"), F.col("line").alias("pivot_line"))
+    additions = F.udf(lambda line, pivot: _additions(line, pivot, edits), "array<string>", useArrow=True)
+    counts = F.udf(_counts, "array<int>", useArrow=True)
     stored, looked_up = _pair_keys(F.col("line"), edits)
-    keyed = staged(apart.join(texts, "line_id").select("line_id", "class", stored.alias("stored"), F.when(F.col("outside"), looked_up).alias("looked_up")))
+    keyed = staged(
+        apart.join(texts, "line_id").join(pivots, "pivot").select(
+            "line_id", "pivot", "class", "outside", stored.alias("stored"), F.when(F.col("outside"), looked_up).alias("looked_up"),
+            additions("line", "pivot_line").alias("additions"), counts("line").alias("counts"),
+        )
+    )
 
-    def under(keys: str, name: str) -> DataFrame:
-        return keyed.select(F.col("line_id").alias(name), F.col("class").alias(f"class_{name}"), F.explode(keys).alias("key"))
+    def under(name: str, keys: str) -> DataFrame:
+        names = (F.col(c).alias(f"{c}_{name}") for c in ("class", "outside", "counts", keys))
+        return keyed.select(F.col("line_id").alias(name), "pivot", *names, F.explode("additions").alias("addition"))
 
-    met = under("stored", "a").join(under("looked_up", "b"), "key").where("class_a != class_b").select("a", "b").distinct()
+    once = ~F.col("outside_a") | (F.col("a") < F.col("b"))
+    few = _few_lacking("counts_a", "counts_b", edits) & _few_lacking("counts_b", "counts_a", edits)
+    alike = (F.col("class_a") != F.col("class_b")) & once & F.arrays_overlap("stored_a", "looked_up_b") & few
+    met = under("a", "stored").join(under("b", "looked_up").where("outside_b"), ["pivot", "addition"]).where(alike).select("a", "b").distinct()
     return reduce(DataFrame.union, links, _close(met, texts, edits))
 
 

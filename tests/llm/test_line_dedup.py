@@ -96,3 +96,39 @@ def test_texts_of_many_repeated_lines_take_time_in_proportion(spark):
     started = time.time()
     assert {r.doc_id: len(r.text) for r in line_dedup.without_repeated_lines(docs).collect()} == {1: len(text), 2: 3}
     assert time.time() - started < 120
+
+
+def test_lines_that_change_different_words_of_a_passage_do_not_all_meet(spark, monkeypatch):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghijklmnoprstuvw", k=rng.randint(2, 8))) for _ in range(60)]
+    lines = []
+    for _ in range(300):
+        new = "".join(rng.choices("abcdefghijklmnoprstuvwxyz", k=6))
+        at = rng.randrange(len(words))
+        lines.append(" ".join([*words[:at], new, *words[at:]]))
+    # These differ from one of the others in two characters only.
+    lines += [f"{line[:200]}{line[201:]}!" for line in lines[:20]]
+    compared = []
+
+    def counted(pairs, texts, edits, close=line_dedup._close):
+        compared.append(pairs.count())
+        return close(pairs, texts, edits)
+
+    monkeypatch.setattr(line_dedup, "_close", counted)
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert {r.doc_id for r in line_dedup.repeated_lines(docs).collect()} == set(range(300, 320))
+    assert sum(compared) < 10 * len(lines)
+
+
+@pytest.mark.parametrize("edits", [1, 2, 3])
+def test_lines_within_the_edits_add_something_in_common(edits):
+    rng = random.Random(edits)
+    for _ in range(4000):
+        line, pivot = ("".join(rng.choices("abc", k=rng.randint(0, 30))) for _ in range(2))
+        other = line
+        for _ in range(edits):
+            at = rng.randint(0, len(other))
+            other = other[:at] + rng.choice(["", "x", "a"]) + other[at + rng.randint(0, 1) :]
+        assert set(line_dedup._additions(line, pivot, edits)) & set(line_dedup._additions(other, pivot, edits))
+        counts = [line_dedup._counts(x) for x in (line, other)]
+        assert all(sum(max(x - y, 0) for x, y in zip(a, b)) <= 2 * edits for a, b in (counts, counts[::-1]))
