@@ -17,11 +17,9 @@ Only hashes travel: a line's text is read again where it is compared.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import combinations, product
-from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +35,8 @@ CROWD = 8
 #: How often the lines of a crowd are compared with one of its largest class.
 ROUNDS = 2
 
-#: Counts by which lines that add something in common are told apart.
+#: Kinds that pairs of neighbouring characters are told apart by, and the coarser ones that are counted.
+KINDS = 4096
 COUNTS = 64
 
 _NUMBER_BITS = 31
@@ -122,29 +121,55 @@ def _pair_keys(line: Column, edits: int) -> tuple[Column, Column]:
     return keys([(0, *pair, 0, 0) for pair in pairs]), keys(moved)
 
 
-def _additions(line: str, pivot: str, edits: int) -> list[str]:
-    """The first of a line's pairs of neighbouring characters, in an order that ``pivot`` sets.
+def _bound(value: Column, result: Callable[[Column], Column]) -> Column:
+    """``result`` of a value that is worked out only once, however often ``result`` uses it."""
+    return F.transform(F.array(value), lambda v: result(v))[0]
 
-    Equal pairs are numbered, so that one more of them counts as another.  First
-    come those that the pivot lacks, and of these the ones that are rare in it.
 
-    An edit takes away two pairs at most.  So of the first 2 * ``edits`` + 1 pairs
-    of two lines within the edits, at least one is the same, whatever the pivot.
+def _how_many(kinds: Column, kind: Column) -> Column:
+    return F.size(kinds) - F.size(F.array_remove(kinds, kind))
+
+
+def _kinds(line: Column) -> Column:
+    """The kind, a hash, of every two neighbouring characters of a line."""
+
+    def of_characters(characters: Column) -> Column:
+        pairs = F.transform(characters, lambda c, i: F.pmod(F.xxhash64(c, F.get(characters, i + 1)), F.lit(KINDS)).cast("int"))
+        return F.slice(pairs, 1, F.greatest(F.size(characters) - 1, F.lit(0)))
+
+    return _bound(F.split(line, ""), of_characters)
+
+
+def _numbered_pairs(line: Column) -> Column:
+    """A line's pairs of characters by kind, numbered within it, so that one more of a kind counts as another."""
+
+    def numbered(kinds: Column) -> Column:
+        def of_kind(kind: Column) -> Column:
+            return F.transform(F.sequence(F.lit(1), _how_many(kinds, kind)), lambda n: n.cast("long") * KINDS + kind)
+
+        return F.flatten(F.transform(F.array_distinct(kinds), of_kind))
+
+    return _bound(_kinds(line), numbered)
+
+
+def _additions(pairs: Column, pivot: Column, edits: int) -> Column:
+    """The first of a line's numbered pairs, in an order that the ones of ``pivot`` set.
+
+    First come those that the pivot lacks, and of these the ones whose kind is
+    rare in it.  An edit takes away two pairs at most.  So of the first
+    2 * ``edits`` + 1 pairs of two lines within the edits, at least one is the
+    same, whatever the pivot.
     """
-    known = Counter(map("".join, zip(pivot, pivot[1:])))
-    own = Counter(map("".join, zip(line, line[1:])))
     first = 2 * edits + 1
-    pairs = sorted((n <= known[pair], known[pair], pair, n) for pair, count in own.items() for n in range(1, count + 1))
     # Very short lines are filled up with something that all lines have.
-    return [f"{pair}{n}" for *_, pair, n in pairs[:first]] + [str(n) for n in range(first - len(pairs))]
+    fill = F.array(*(F.lit(-n).cast("long") for n in range(1, first + 1)))
+    return F.slice(F.concat(F.sort_array(F.array_except(pairs, pivot)), F.sort_array(F.array_intersect(pairs, pivot)), fill), 1, first)
 
 
-def _counts(line: str) -> list[int]:
-    """How many of a line's pairs of neighbouring characters fall on each of some hashes."""
-    counts = [0] * COUNTS
-    for pair, n in Counter(map("".join, zip(line, line[1:]))).items():
-        counts[crc32(pair.encode("utf-8", "surrogatepass")) % COUNTS] += n
-    return counts
+def _counts(line: Column) -> Column:
+    """How many of a line's pairs of neighbouring characters are of each coarser kind."""
+    coarse = F.transform(_kinds(line), lambda kind: kind % COUNTS)
+    return _bound(coarse, lambda kinds: F.transform(F.sequence(F.lit(0), F.lit(COUNTS - 1)), lambda kind: _how_many(kinds, kind)))
 
 
 def _few_lacking(a: str, b: str, edits: int) -> Column:
@@ -184,14 +209,13 @@ def _crowd_links(crowds: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
     apart = _with_largest(classed, ROUNDS).groupBy("line_id", F.col("b").alias("pivot")).agg(
         F.min("class").alias("class"), F.max(F.col("class") != F.col("main")).alias("outside")
     )
-    pivots = texts.select(F.col("line_id").alias("pivot"), F.col("line").alias("pivot_line"))
-    additions = F.udf(lambda line, pivot: _additions(line, pivot, edits), "array<string>", useArrow=True)
-    counts = F.udf(_counts, "array<int>", useArrow=True)
     stored, looked_up = _pair_keys(F.col("line"), edits)
+    paired = staged(texts.join(crowds.select("line_id").distinct(), "line_id", "left_semi").withColumn("pairs", _numbered_pairs(F.col("line"))))
+    pivots = paired.select(F.col("line_id").alias("pivot"), F.col("pairs").alias("pivot_pairs"))
     keyed = staged(
-        apart.join(texts, "line_id").join(pivots, "pivot").select(
+        apart.join(paired, "line_id").join(pivots, "pivot").select(
             "line_id", "pivot", "class", "outside", stored.alias("stored"), F.when(F.col("outside"), looked_up).alias("looked_up"),
-            additions("line", "pivot_line").alias("additions"), counts("line").alias("counts"),
+            _additions(F.col("pairs"), F.col("pivot_pairs"), edits).alias("additions"), _counts(F.col("line")).alias("counts"),
         )
     )
 

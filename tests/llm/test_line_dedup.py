@@ -121,14 +121,18 @@ def test_lines_that_change_different_words_of_a_passage_do_not_all_meet(spark, m
 
 
 @pytest.mark.parametrize("edits", [1, 2, 3])
-def test_lines_within_the_edits_add_something_in_common(edits):
+def test_lines_within_the_edits_add_something_in_common(spark, edits):
     rng = random.Random(edits)
+    rows = []
     for _ in range(4000):
         line, pivot = ("".join(rng.choices("abc", k=rng.randint(0, 30))) for _ in range(2))
         other = line
         for _ in range(edits):
             at = rng.randint(0, len(other))
             other = other[:at] + rng.choice(["", "x", "a"]) + other[at + rng.randint(0, 1) :]
-        assert set(line_dedup._additions(line, pivot, edits)) & set(line_dedup._additions(other, pivot, edits))
-        counts = [line_dedup._counts(x) for x in (line, other)]
-        assert all(sum(max(x - y, 0) for x, y in zip(a, b)) <= 2 * edits for a, b in (counts, counts[::-1]))
+        rows.append((line, other, pivot))
+    df = spark.createDataFrame(rows, "a string, b string, pivot string")
+    pairs = df.select("*", *(line_dedup._numbered_pairs(F.col(c)).alias(f"{c}_pairs") for c in df.columns), *(line_dedup._counts(F.col(c)).alias(f"{c}_counts") for c in "ab"))
+    added = [line_dedup._additions(F.col(f"{c}_pairs"), F.col("pivot_pairs"), edits) for c in "ab"]
+    few = line_dedup._few_lacking("a_counts", "b_counts", edits) & line_dedup._few_lacking("b_counts", "a_counts", edits)
+    assert pairs.where(F.arrays_overlap(*added) & few).count() == len(rows)
