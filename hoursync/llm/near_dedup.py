@@ -394,7 +394,8 @@ def _whole_nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if last == 0 and same:
             held.append(batch)
             continue
-        yield pd.concat([*held, batch.iloc[:last]])
+        if held or last:
+            yield pd.concat([*held, batch.iloc[:last]])
         held = [batch.iloc[last:]]
     if held:
         yield pd.concat(held)

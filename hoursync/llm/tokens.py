@@ -7,8 +7,10 @@ from array import array
 
 from tokenizers import Tokenizer
 
-#: Words kept per worker, and the longest word kept: together about 300 MB at most.
-KEPT_WORDS, KEPT_BYTES = 1_500_000, 40
+#: Words kept per worker, and the longest word kept: together about 60 MB at most.
+KEPT_WORDS, KEPT_BYTES = 300_000, 40
+#: Marks for words that were met before, by their hash.
+MARKS = 1 << 20
 #: Signs that the tokenizer always splits from letters and digits before them.
 SIGNS = b".,;:!?*#$%&|"
 #: Byte-level vocabularies write each byte as one printable character: itself, or else the next from 256.
@@ -23,13 +25,15 @@ class WordTokens(dict):
     between letters and signs.  Words repeat far more often than they are new,
     so each is encoded once, in lower case and without the signs at its end,
     and looked up afterwards.  The memory it takes is bounded: words beyond
-    ``KEPT_WORDS`` and very long words are encoded each time.
+    ``KEPT_WORDS`` and very long words are encoded each time.  Most words of a
+    large corpus occur only once, so a word is kept when it is met again.
     """
 
     def __init__(self, definition: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
+        self.met = bytearray(MARKS)
 
     def __missing__(self, word: bytes) -> bytes:
         stem = _stem(word)
@@ -38,14 +42,18 @@ class WordTokens(dict):
         else:
             encoded = self[stem] + (self[word[len(stem) :]] if len(stem) < len(word) else b"")
         if len(self) < KEPT_WORDS and len(word) <= KEPT_BYTES:
-            self[word] = encoded
+            mark = hash(word) % MARKS
+            if self.met[mark]:
+                self[word] = encoded
+            self.met[mark] = 1
         return encoded
 
     def _encode(self, word: bytes) -> bytes:
         """The ids of one word; letters alone need neither normalising nor splitting."""
         text = word.decode("utf-8")
         if text.isalpha() and text.islower() and unicodedata.is_normalized("NFC", text):
-            ids = [t.id for t in self.model.tokenize(word.decode("latin-1").translate(BYTE_CHARACTERS))]
+            letters = text if text.isascii() else word.decode("latin-1").translate(BYTE_CHARACTERS)
+            ids = [t.id for t in self.model.tokenize(letters)]
         else:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return array("I", ids).tobytes()

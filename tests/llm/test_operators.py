@@ -6,6 +6,7 @@ import os
 import random
 from collections import Counter
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from hoursync.llm import (
     token_counts,
     url_filter,
 )
-from hoursync.llm.tokens import read_definition
+from hoursync.llm.tokens import WordTokens, read_definition
 
 DOCS = "doc_id long, text string, lang string, source string, node string"
 #: Made-up rows: NULLs, blanks, repeated rows and a column whose name operators use inside.
@@ -201,3 +202,33 @@ def test_groups_are_united_by_any_of_their_pairs(spark):
                 group[a] = group[b] = min(group[a], group[b])
     found = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(_docs(spark, [*enumerate(texts)]), words=2).collect()}
     assert found == dict(enumerate(group))
+
+
+def test_staging_hands_long_texts_to_python_in_small_batches(spark):
+    def measure(batches):
+        for batch in batches:
+            yield batch[["id"]].head(1).assign(size=batch["text"].str.len().sum())
+
+    texts = spark.range(0, 2_000, 1, 1).withColumn("text", F.repeat(F.lit("x"), 10_000))
+    before = spark.conf.get(common.BATCH_SETTING)
+    sizes = [r["size"] for r in common.staged(texts.mapInPandas(measure, "id long, size long")).collect()]
+    assert sum(sizes) == 20_000_000
+    assert max(sizes) < 5_000_000
+    assert spark.conf.get(common.BATCH_SETTING) == before
+
+
+def test_words_are_kept_when_they_are_met_again(tokenizer):
+    table = WordTokens(tokenizer)
+    text = " ".join(f"{a}{b}" for a in WORDS[:40] for b in WORDS[:40])
+    once = table.encode(text)
+    assert len(table) < 50
+    assert table.encode(text) == once
+    assert len(table) >= 1_600
+
+
+def test_nodes_that_span_batches_stay_whole():
+    rows = pd.DataFrame({"node": [1] * 5 + [2] * 2 + [3] * 4, "block": 0, "asks": True})
+    for size in range(1, len(rows) + 1):
+        batches = (rows.iloc[at : at + size] for at in range(0, len(rows), size))
+        blocks = [block for some in near_dedup._asking_blocks(batches) for block in some]
+        assert [(int(b["node"].iloc[0]), len(b)) for b in blocks] == [(1, 5), (2, 2), (3, 4)]
